@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
