@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
-
 from leadscope.operators import enrich as en
 from leadscope.operators import hygiene as hy
 from leadscope.operators import overview as ov
 from leadscope.operators import scenarios as sc
 from leadscope.operators import segments as sg
 from leadscope.operators import trends as tr
+from leadscope.session import new_output_dir
+from leadscope.sources import workbooks as wb
 from leadscope.sources.leads import PROVENANCE_FIELDS, read_lead_rows
 from leadscope.sources.settings import read_report_settings, validate_report_settings
 
@@ -325,3 +326,26 @@ def approx_distinct_leads_by_partner(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_debt_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hy.approx_debt_quantiles(enriched_leads(spark, tables_dir))
+
+
+# Workbook ingest.
+
+
+def workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "workbook_files"))
+
+
+def ingest_lead_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands every workbook file into a new landing folder and returns the landed rows.
+
+    The load runs twice; the second run finds every file loaded and adds nothing.
+    """
+    landing = new_output_dir(spark, "landing")
+    files = workbook_files(spark, tables_dir)
+    wb.ingest_workbooks(files, landing)
+    wb.ingest_workbooks(files, landing)
+    return wb.landed_rows(spark, landing)
+
+
+def workbook_load_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wb.workbook_errors(wb.decode_workbook_files(workbook_files(spark, tables_dir)))
