@@ -19,7 +19,9 @@ from leadscope.operators import overview as ov
 from leadscope.operators import scenarios as sc
 from leadscope.operators import segments as sg
 from leadscope.operators import trends as tr
+from leadscope.plans import tables as tb
 from leadscope.session import new_output_dir
+from leadscope.sources import csv_export
 from leadscope.sources import workbooks as wb
 from leadscope.sources.leads import PROVENANCE_FIELDS, read_lead_rows
 from leadscope.sources.settings import read_report_settings, validate_report_settings
@@ -349,3 +351,39 @@ def ingest_lead_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workbook_load_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wb.workbook_errors(wb.decode_workbook_files(workbook_files(spark, tables_dir)))
+
+
+# Maintained tables and exports.
+
+
+def enrich_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the enriched lead table to the shared folder and returns it, read back."""
+    path = new_output_dir(spark, "enriched")
+    tb.write_enriched(lead_rows(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def incremental_enrich_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps an enriched table current from the landed table; the second run adds nothing."""
+    path = new_output_dir(spark, "enriched-incremental")
+    landed = lead_rows(spark, tables_dir)
+    tb.append_new_file_versions(landed, path)
+    tb.append_new_file_versions(landed, path)
+    return spark.read.parquet(path)
+
+
+def export_leads_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the enriched table as CSV and returns the export read back with its schema."""
+    path = new_output_dir(spark, "export-csv")
+    enriched = enriched_leads(spark, tables_dir)
+    csv_export.write_leads_csv(enriched, path)
+    return csv_export.read_leads_csv(spark, path, enriched.schema)
+
+
+def upsert_latest_lead_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges all landed rows into a new latest-status table, then merges them again (no-op)."""
+    target = new_output_dir(spark, "latest-status")
+    rows = lead_rows(spark, tables_dir)
+    tb.merge_latest_status(rows, target)
+    tb.merge_latest_status(rows, target)
+    return tb.latest_status_table(spark, target)

@@ -122,6 +122,20 @@ ENRICH_LEADS = _with(
     "FormPages, AdDesign, IsCallCenter, IsBranded, DebtLevel_Numeric, DebtBracket FROM enriched"
 )
 
+_TEXT_COLS = (
+    "SourceFile", "VendorLeadID", "CallStatus", "WidgetName", "Partner", "PublisherCampaignName", "AdvertiserCampaignName",
+    "State", "DebtLevel", "MonthName", "YearWeek", "WidgetName_Clean", "AdSize", "FormPages", "AdDesign", "DebtBracket",
+)
+
+# The CSV export read back: the enriched table with empty text as null.
+EXPORT_LEADS_CSV = (
+    "SELECT * REPLACE ("
+    + ", ".join(f"NULLIF({c}, '') AS {c}" for c in _TEXT_COLS)
+    + ") FROM ("
+    + ENRICH_LEADS
+    + ")"
+)
+
 BASELINE_METRICS = _with("SELECT TotalLeads, GoodLeads, BadLeads, ClosedLeads, QualityRate, ClosedRate FROM baseline")
 
 TARGET_GAP = _with(
@@ -610,6 +624,25 @@ FROM (UNPIVOT c ON COLUMNS(* EXCLUDE (n)) INTO NAME "Check" VALUE Rows)
 """
 
 
+UPSERT_LATEST_LEAD_STATUS = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM (
+    SELECT SourceFile, CAST(SourceRow AS BIGINT) AS SourceRow, FileModified, LeadCreated, VendorLeadID, CallStatus, WidgetName,
+           Partner, PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel,
+           CASE WHEN isnan(AddressScore) THEN NULL ELSE AddressScore END AS AddressScore,
+           CASE WHEN isnan(PhoneScore) THEN NULL ELSE PhoneScore END AS PhoneScore
+    FROM lead_rows WHERE VendorLeadID IS NOT NULL
+  )
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY VendorLeadID ORDER BY FileModified DESC, SourceFile DESC, SourceRow DESC) AS rn,
+         count(*) OVER (PARTITION BY VendorLeadID) AS LoadCount
+  FROM r
+)
+SELECT {LEAD_ROW_COLS}, CAST(LoadCount AS BIGINT) AS LoadCount FROM ranked WHERE rn = 1
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -669,4 +702,8 @@ def oracle_queries() -> dict[str, str]:
         "repeated_lead_rows": REPEATED_LEAD_ROWS,
         "duplicate_vendor_ids": DUPLICATE_VENDOR_IDS,
         "lead_data_quality_profile": LEAD_DATA_QUALITY_PROFILE,
+        "enrich_leads": ENRICH_LEADS,
+        "export_leads_csv": EXPORT_LEADS_CSV,
+        "incremental_enrich_leads": ENRICH_LEADS,
+        "upsert_latest_lead_status": UPSERT_LATEST_LEAD_STATUS,
     }
