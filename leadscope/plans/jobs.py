@@ -9,12 +9,14 @@ enriched table, exports, landed workbooks, models) write under the session's sha
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
 from leadscope.operators import enrich as en
 from leadscope.operators import hygiene as hy
+from leadscope.operators import model as md
 from leadscope.operators import overview as ov
 from leadscope.operators import scenarios as sc
 from leadscope.operators import segments as sg
@@ -387,3 +389,24 @@ def upsert_latest_lead_status(spark: SparkSession, tables_dir: str) -> DataFrame
     tb.merge_latest_status(rows, target)
     tb.merge_latest_status(rows, target)
     return tb.latest_status_table(spark, target)
+
+
+# Good-lead model.
+
+
+def lead_quality_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains the good-lead model on leads before the cut date, saves it, and evaluates it."""
+    leads = enriched_leads(spark, tables_dir)
+    path = new_output_dir(spark, "lead-quality-model")
+    md.train_lead_quality_model(leads).write().save(path)
+    return md.evaluate_model(PipelineModel.load(path), leads)
+
+
+def lead_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains and saves the model, scores leads from the cut date on, writes and returns the scores."""
+    leads = enriched_leads(spark, tables_dir)
+    model_path = new_output_dir(spark, "lead-quality-model")
+    md.train_lead_quality_model(leads).write().save(model_path)
+    scores_path = new_output_dir(spark, "lead-quality-scores")
+    md.score_leads(PipelineModel.load(model_path), leads).write.parquet(scores_path)
+    return spark.read.parquet(scores_path)
