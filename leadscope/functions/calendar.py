@@ -14,9 +14,17 @@ def date_month(ts: Column) -> Column:
     return F.month(ts)
 
 
+# English three-letter month names, January first.
+MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
 def date_month_name(ts: Column) -> Column:
-    """English three-letter month, a space and the four-digit year: ``Jan 2024``."""
-    return F.date_format(ts, "MMM yyyy")
+    """English three-letter month, a space and the four-digit year: ``Jan 2024``.
+
+    A lookup by month number, which is much cheaper per row than a date formatter.
+    """
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    return F.concat(F.element_at(names, F.month(ts)), F.lit(" "), F.lpad(F.year(ts).cast("string"), 4, "0"))
 
 
 def date_iso_week(ts: Column) -> Column:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # ``inf``) is not an amount.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Characters stripped from both ends of the typed amount.
+WHITESPACE = " \t\n\r\f\v"
+
 # Bracket edges and labels: (lower, upper] with the first bracket also holding 0.
 DEBT_BRACKET_EDGES = (0.0, 10_000.0, 20_000.0, 30_000.0, 1_000_000.0)
 DEBT_BRACKET_LABELS = ("0-10K", "10-20K", "20-30K", "30K+")
@@ -17,7 +20,7 @@ DEBT_BRACKET_LABELS = ("0-10K", "10-20K", "20-30K", "30K+")
 
 def debt_numeric(debt: Column) -> Column:
     """Removes ``,`` and ``$``, strips outer white space and parses; null when not a number."""
-    text = F.regexp_replace(F.translate(debt.cast("string"), ",$", ""), r"^\s+|\s+$", "")
+    text = F.trim(F.translate(debt.cast("string"), ",$", ""), F.lit(WHITESPACE))
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 

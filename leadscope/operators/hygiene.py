@@ -35,7 +35,11 @@ def duplicate_vendor_ids(rows: DataFrame) -> DataFrame:
 
     Exact copies count once; ids are compared exactly as stored; null ids are left out.
     """
-    sheet_rows = rows.where(F.col("VendorLeadID").isNotNull()).dropDuplicates(SHEET_ROW_KEY + ["VendorLeadID"])
+    sheet_rows = (
+        rows.where(F.col("VendorLeadID").isNotNull())
+        .groupBy(*SHEET_ROW_KEY, "VendorLeadID", "CallStatus")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     ids = sheet_rows.groupBy("VendorLeadID").agg(
         F.count(F.lit(1)).alias("Occurrences"),
         F.count_distinct("SourceFile").alias("Files"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
+from leadscope.session import materialize
 from leadscope.operators.overview import DEFAULT_TARGET, baseline_rate
 from leadscope.operators.ranking import rate_order, with_position, with_running_sums
 from leadscope.operators.segments import SCENARIO_STATE_MIN, SCENARIO_WIDGET_MIN, segment_stats
@@ -47,10 +48,12 @@ def lead_cells(leads: DataFrame) -> DataFrame:
     """Pre-aggregates leads per (State, WidgetName_Clean), nulls kept as their own cells.
 
     Holds everything the optimization report needs, so later steps never rescan leads.
+    The result has one row per state and widget pair, and is written once to the
+    checkpoint folder so that the report's many branches read it instead of the leads.
     """
     high = (F.col("AddressScore") >= F.lit(HIGH_SCORE)) | (F.col("PhoneScore") >= F.lit(HIGH_SCORE))
     high = F.coalesce(high, F.lit(False))
-    return leads.groupBy("State", "WidgetName_Clean").agg(
+    cells = leads.groupBy("State", "WidgetName_Clean").agg(
         F.count(F.lit(1)).alias("Rows"),
         F.count("VendorLeadID").alias("TotalLeads"),
         F.coalesce(F.sum("IsGood"), F.lit(0)).cast("bigint").alias("GoodLeads"),
@@ -59,6 +62,7 @@ def lead_cells(leads: DataFrame) -> DataFrame:
         F.count_if(high).alias("HighScoreRows"),
         F.count_if(high & (F.col("IsGood") == 1)).alias("HighScoreGood"),
     )
+    return materialize(cells)
 
 
 def _cell_totals(cells: DataFrame) -> DataFrame:

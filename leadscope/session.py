@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,3 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/leadscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and cuts its lineage by writing it to the checkpoint folder.
+
+    For small intermediate results (such as pre-aggregated cells) that several branches of
+    a plan read: every branch then reads the written copy instead of recomputing it from
+    the lead table, and a lost executor never forces a recomputation.
+    """
+    return df.checkpoint(eager=True)
