@@ -21,6 +21,7 @@ from leadscope.operators import overview as ov
 from leadscope.operators import scenarios as sc
 from leadscope.operators import segments as sg
 from leadscope.operators import trends as tr
+from leadscope.plans import report as rp
 from leadscope.plans import tables as tb
 from leadscope.session import new_output_dir
 from leadscope.sources import csv_export
@@ -410,3 +411,15 @@ def lead_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores_path = new_output_dir(spark, "lead-quality-scores")
     md.score_leads(PipelineModel.load(model_path), leads).write.parquet(scores_path)
     return spark.read.parquet(scores_path)
+
+
+# Scheduled report.
+
+# The parameter set a scheduled run uses unless told otherwise: the standard values.
+STANDARD_SETTING_ID = 1
+
+
+def quality_report_run(spark: SparkSession, tables_dir: str, setting_id: int = STANDARD_SETTING_ID) -> DataFrame:
+    """Runs the whole report for one parameter set into a new folder; returns its manifest."""
+    settings = rp.settings_from_table(report_settings(spark, tables_dir), setting_id)
+    return rp.run_quality_report(lead_rows(spark, tables_dir), settings, new_output_dir(spark, "quality-report"))
