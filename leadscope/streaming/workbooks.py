@@ -1,4 +1,10 @@
-"""Continuous workbook ingest: load workbook files as they arrive in an inbox folder.
+"""Continuous workbook ingest: load workbook files as they arrive.
+
+Arriving files come either as rows of a files table landing as Parquet files in a folder
+(``path``, ``modified_at``, ``length``, ``content``: :func:`workbook_table_stream`), or
+straight from an inbox folder (:func:`workbook_file_stream`). Spark's file scan skips
+zero-byte files, so from an inbox folder an empty export is never seen and cannot be
+reported as ``empty``; the files-table stream reports it.
 
 The file stream source records every file it has handed to a micro-batch in the query's
 checkpoint, so after any stop and restart each file is processed exactly once. Each
@@ -32,6 +38,25 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
+# Schema of a files table.
+FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def workbook_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of a files table arriving as Parquet files in ``folder``."""
+    reader = spark.readStream.schema(FILES_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def workbook_file_stream(
     spark: SparkSession, inbox_dir: str, pattern: str = "*.xls*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
