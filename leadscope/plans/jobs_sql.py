@@ -643,6 +643,80 @@ SELECT {LEAD_ROW_COLS}, CAST(LoadCount AS BIGINT) AS LoadCount FROM ranked WHERE
 """
 
 
+def _trend_sql(series: str, keys: str = "") -> str:
+    """Least-squares fit, Pearson r, its t-test p-value and verdict per group of ``series``.
+
+    The p-value sums the finite series of Student's t distribution for whole degrees of
+    freedom v = n - 2 (Abramowitz and Stegun 26.7.3-4), with c = 1 - r^2 and o = v mod 2.
+    """
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}, " if keys else ""
+    return f"""
+, fit AS (
+  SELECT {sel}CAST(regr_count(QualityRate, WeekNumber) AS BIGINT) AS n,
+         regr_slope(QualityRate, WeekNumber) AS s, regr_intercept(QualityRate, WeekNumber) AS i,
+         regr_r2(QualityRate, WeekNumber) AS r2,
+         CASE WHEN regr_sxx(QualityRate, WeekNumber) > 0 AND regr_syy(QualityRate, WeekNumber) > 0
+              THEN regr_sxy(QualityRate, WeekNumber) / sqrt(regr_sxx(QualityRate, WeekNumber) * regr_syy(QualityRate, WeekNumber)) END AS r
+  FROM {series} {group}
+),
+terms AS (
+  SELECT *, CASE WHEN r IS NOT NULL THEN greatest(least(r, 1.0), -1.0) END AS rc, CAST(n - 2 AS INTEGER) AS v,
+         CASE WHEN r IS NOT NULL THEN 1.0 - greatest(least(r, 1.0), -1.0) ^ 2 END AS c, CAST((n - 2) % 2 AS INTEGER) AS o,
+         CAST(floor((n - 2) / 2) AS INTEGER) AS m
+  FROM fit
+),
+series_sum AS (
+  SELECT *, CASE WHEN m <= 0 THEN 0.0 ELSE list_sum(list_transform(range(0, m),
+              lambda j: coalesce(list_aggregate(list_transform(range(1, j + 1),
+                  lambda k: c * (2 * k - 1 + o) / (2 * k + o)), 'product'), 1.0))) END AS ssum
+  FROM terms
+),
+pv AS (
+  SELECT *, CASE WHEN r IS NULL OR n < 2 THEN NULL
+                 WHEN o = 0 THEN greatest(least(1 - abs(rc) * ssum, 1.0), 0.0)
+                 ELSE greatest(least(1 - 2 / pi() * (asin(abs(rc)) + abs(rc) * sqrt(greatest(c, 0.0)) * ssum), 1.0), 0.0) END AS p
+  FROM series_sum
+)
+SELECT {sel}n AS Weeks,
+       CASE WHEN n >= 2 THEN s END AS Slope, CASE WHEN n >= 2 THEN i END AS Intercept,
+       CASE WHEN n >= 2 THEN r2 END AS RSquared, CASE WHEN n >= 2 THEN rc END AS Correlation,
+       p AS PValue, coalesce(p < 0.05, false) AS Significant,
+       CASE WHEN coalesce(p < 0.05, false) AND s > 0 THEN 'IMPROVING'
+            WHEN coalesce(p < 0.05, false) THEN 'DECLINING' ELSE 'STABLE' END AS Direction
+FROM pv
+"""
+
+
+WEEKLY_TREND_SUMMARY = _with(_WEEKLY + _trend_sql("weekly"))
+
+TREND_BY_SEGMENT = _with(
+    f"""
+, pairs AS (
+  SELECT 'Widget' AS Dimension, WidgetName_Clean AS Segment, 50 AS MinSample, * FROM enriched
+  UNION ALL SELECT 'State', State, 30, * FROM enriched
+  UNION ALL SELECT 'Partner', Partner, 100, * FROM enriched
+),
+eligible AS (
+  SELECT Dimension, Segment FROM pairs WHERE Segment IS NOT NULL
+  GROUP BY Dimension, Segment HAVING count(VendorLeadID) >= max(MinSample)
+),
+wk AS (
+  SELECT p.Dimension, p.Segment, YearWeek, count(VendorLeadID) AS TotalLeads, sum(IsGood) AS GoodLeads,
+         arg_min(LeadCreated, (FileModified, SourceFile, SourceRow)) AS Date
+  FROM pairs p JOIN eligible e ON p.Dimension = e.Dimension AND p.Segment = e.Segment
+  WHERE LeadCreated IS NOT NULL GROUP BY p.Dimension, p.Segment, YearWeek
+),
+segweeks AS (
+  SELECT Dimension, Segment, {_rate('GoodLeads', 'TotalLeads')} AS QualityRate,
+         row_number() OVER (PARTITION BY Dimension, Segment ORDER BY Date, YearWeek) - 1 AS WeekNumber
+  FROM wk
+)
+"""
+    + _trend_sql("segweeks", "Dimension, Segment")
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -683,6 +757,8 @@ def oracle_queries() -> dict[str, str]:
         "count_segments_above_target": COUNT_SEGMENTS_ABOVE_TARGET,
         "weekly_quality_stats": WEEKLY_QUALITY_STATS,
         "weekly_trend_line": WEEKLY_TREND_LINE,
+        "weekly_trend_summary": WEEKLY_TREND_SUMMARY,
+        "trend_by_segment": TREND_BY_SEGMENT,
         "monthly_quality_stats": MONTHLY_QUALITY_STATS,
         "daily_lead_volume": DAILY_LEAD_VOLUME,
         "weekly_stats_by_partner": WEEKLY_STATS_BY_PARTNER,
