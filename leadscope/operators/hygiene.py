@@ -56,7 +56,7 @@ def latest_lead_status(rows: DataFrame) -> DataFrame:
     Latest means greatest FileModified, then SourceFile, then SourceRow. LoadCount is the
     number of distinct sheet rows carrying the id. Null ids are left out.
     """
-    sheet_rows = rows.where(F.col("VendorLeadID").isNotNull()).dropDuplicates(SHEET_ROW_KEY + ["VendorLeadID"])
+    sheet_rows = rows.where(F.col("VendorLeadID").isNotNull()).distinct()
     order = F.struct("FileModified", "SourceFile", "SourceRow")
     latest = sheet_rows.groupBy("VendorLeadID").agg(
         F.max_by(F.struct(*[F.col(c) for c in LEAD_ROW_COLUMNS]), order).alias("_row"),
