@@ -717,6 +717,68 @@ segweeks AS (
 )
 
 
+SCENARIO_SWEEP_BY_SETTINGS = _with(
+    f"""
+, valid AS (SELECT setting_id FROM ({VALIDATE_REPORT_SETTINGS}) WHERE Valid),
+params AS (
+  SELECT setting_id, CAST(target_rate AS DOUBLE) AS t, widget_min_sample AS wmin, state_min_sample AS smin,
+         CAST(new_cpl AS DOUBLE) AS new_cpl, coalesce(CAST(volume_retention AS DOUBLE), 0.8) AS ret
+  FROM report_settings WHERE setting_id IN (SELECT setting_id FROM valid)
+),
+wseg AS (SELECT WidgetName_Clean AS k, count(VendorLeadID) AS n, coalesce(sum(IsGood), 0) AS g FROM enriched
+         WHERE WidgetName_Clean IS NOT NULL GROUP BY WidgetName_Clean),
+sseg AS (SELECT State AS k, count(VendorLeadID) AS n, coalesce(sum(IsGood), 0) AS g FROM enriched
+         WHERE State IS NOT NULL GROUP BY State),
+wr AS (SELECT p.setting_id, p.t, w.k, w.n, w.g,
+              row_number() OVER (PARTITION BY p.setting_id ORDER BY {_rate('w.g', 'w.n')} DESC NULLS LAST, w.k) AS pos
+       FROM params p JOIN wseg w ON w.n >= p.wmin),
+sr AS (SELECT p.setting_id, s.k,
+              row_number() OVER (PARTITION BY p.setting_id ORDER BY {_rate('s.g', 's.n')} DESC NULLS LAST, s.k) AS pos
+       FROM params p JOIN sseg s ON s.n >= p.smin),
+allrows AS (SELECT TotalLeads AS n FROM baseline),
+c12 AS (
+  SELECT setting_id, t, kk, count(*) AS cnt, sum(n) AS leads, sum(g) AS good
+  FROM (SELECT 1 AS kk, * FROM wr WHERE pos <= 3 UNION ALL SELECT 2, * FROM wr WHERE pos <= 5) GROUP BY setting_id, t, kk
+),
+c3 AS (
+  SELECT p.setting_id, p.t, count(*) AS leads, coalesce(sum(e.IsGood), 0) AS good
+  FROM params p
+  JOIN sr ON sr.setting_id = p.setting_id AND sr.pos <= 10
+  JOIN wr ON wr.setting_id = p.setting_id AND wr.pos <= 5
+  JOIN enriched e ON e.State = sr.k AND e.WidgetName_Clean = wr.k
+  GROUP BY p.setting_id, p.t
+),
+c4 AS (
+  SELECT count(AddressScore) AS scored,
+         count(*) FILTER (WHERE AddressScore >= 4 OR PhoneScore >= 4) AS leads,
+         count(*) FILTER (WHERE (AddressScore >= 4 OR PhoneScore >= 4) AND IsGood = 1) AS good
+  FROM enriched
+),
+raw AS (
+  SELECT setting_id, t, kk AS ScenarioOrder, CASE kk WHEN 1 THEN 'Top 3 Widgets Only' ELSE 'Top 5 Widgets Only' END AS Scenario, leads, good
+  FROM c12 WHERE (kk = 1 AND cnt = 3) OR (kk = 2 AND cnt = 5)
+  UNION ALL SELECT setting_id, t, 3, 'Best Widgets + Best States', leads, good FROM c3 WHERE leads > 100
+  UNION ALL SELECT p.setting_id, p.t, 4, 'Address/Phone Score ≥ 4', c4.leads, c4.good FROM params p, c4 WHERE c4.scored > 100 AND c4.leads > 100
+),
+scen AS (
+  SELECT setting_id, CAST(ScenarioOrder AS INTEGER) AS ScenarioOrder, Scenario, CAST(leads AS BIGINT) AS Leads,
+         {_rate('good', 'leads')} AS ExpectedQuality, {_rate('leads', '(SELECT n FROM allrows)')} AS VolumeImpact,
+         coalesce({_rate('good', 'leads')} >= t, false) AS MeetsTarget
+  FROM raw
+),
+best AS (SELECT setting_id, max(round_even(ExpectedQuality * 100, 0) / 100) AS b FROM scen GROUP BY setting_id),
+per AS (
+  SELECT p.*, coalesce(best.b, (SELECT QualityRate FROM baseline)) AS BestQuality
+  FROM params p LEFT JOIN best ON best.setting_id = p.setting_id
+)
+SELECT per.setting_id, s.ScenarioOrder, s.Scenario, s.Leads, s.ExpectedQuality, s.VolumeImpact, s.MeetsTarget,
+       per.BestQuality, coalesce(per.BestQuality >= per.t, false) AS Achievable,
+       floor(CAST((SELECT n FROM allrows) AS DOUBLE) * per.ret) * per.new_cpl AS ProjectedRevenue
+FROM per LEFT JOIN scen s ON s.setting_id = per.setting_id
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -775,6 +837,7 @@ def oracle_queries() -> dict[str, str]:
         "state_restriction_curve": STATE_RESTRICTION_CURVE,
         "max_volume_widgets_at_target": MAX_VOLUME_WIDGETS_AT_TARGET,
         "validate_report_settings": VALIDATE_REPORT_SETTINGS,
+        "scenario_sweep_by_settings": SCENARIO_SWEEP_BY_SETTINGS,
         "repeated_lead_rows": REPEATED_LEAD_ROWS,
         "duplicate_vendor_ids": DUPLICATE_VENDOR_IDS,
         "lead_data_quality_profile": LEAD_DATA_QUALITY_PROFILE,
