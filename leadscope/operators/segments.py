@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
@@ -361,3 +361,88 @@ def address_phone_score_grid(leads: DataFrame) -> DataFrame:
             "VolumeShare": lf.rate_percent(F.col("Rows"), total),
         }
     )
+
+
+def segment_lift_significance(
+    leads: DataFrame, dimensions: Sequence[Dimension] | None = None, level: float = 0.05
+) -> DataFrame:
+    """Is a segment's good share really different from the rest of the table?
+
+    For every widget, state and partner segment at the optimization minimum samples, a
+    two-proportion z-test of its good rows over its rows against all other rows (null
+    keys included in the rest). One scan: the table total is a grand-total group of the
+    same aggregation. Columns: Dimension, Segment, Rows, GoodLeads, Rate, RestRate, ZScore,
+    PValue, Significant.
+    """
+    from leadscope.functions.stats import normal_two_sided_p
+
+    dims = list(dimensions) if dimensions is not None else scenario_dimensions()
+    pairs = F.array(
+        F.struct(F.lit("_all").alias("Dimension"), F.lit("_all").alias("Segment")),
+        *[F.struct(F.lit(d.name).alias("Dimension"), F.col(d.column).cast("string").alias("Segment")) for d in dims],
+    )
+    agg = (
+        leads.select("VendorLeadID", "IsGood", F.inline(pairs))
+        .where(F.col("Segment").isNotNull())
+        .groupBy("Dimension", "Segment")
+        .agg(
+            F.count(F.lit(1)).alias("Rows"),
+            F.count("VendorLeadID").alias("_ids"),
+            F.coalesce(F.sum("IsGood"), F.lit(0)).cast("bigint").alias("GoodLeads"),
+        )
+    )
+    # The grand total rides along on every segment row through a window over the small
+    # aggregated table, so the leads are scanned and shuffled once.
+    everything = Window.partitionBy()
+    is_all = F.col("Dimension") == F.lit("_all")
+    agg = agg.withColumns(
+        {
+            "_n_all": F.max(F.when(is_all, F.col("Rows"))).over(everything),
+            "_g_all": F.max(F.when(is_all, F.col("GoodLeads"))).over(everything),
+        }
+    )
+    n_all, g_all = F.col("_n_all"), F.col("_g_all")
+    mins = F.create_map(*[x for d in dims for x in (F.lit(d.name), F.lit(d.min_sample))])
+    seg = agg.where((F.col("Dimension") != "_all") & (F.col("_ids") >= F.element_at(mins, F.col("Dimension"))))
+    n1, g1 = F.col("Rows").cast("double"), F.col("GoodLeads").cast("double")
+    n2, g2 = (n_all - F.col("Rows")).cast("double"), (g_all - F.col("GoodLeads")).cast("double")
+    pooled = F.try_divide(g1 + g2, n1 + n2)
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
+    z = F.when(se > 0, (F.try_divide(g1, n1) - F.try_divide(g2, n2)) / se)
+    p = normal_two_sided_p(z)
+    return seg.select(
+        "Dimension",
+        "Segment",
+        "Rows",
+        "GoodLeads",
+        lf.rate_percent(g1, n1).alias("Rate"),
+        lf.rate_percent(g2, n2).alias("RestRate"),
+        z.alias("ZScore"),
+        p.alias("PValue"),
+        F.coalesce(p < F.lit(level), F.lit(False)).alias("Significant"),
+    )
+
+
+def partner_cost_per_good_lead(leads: DataFrame, current_cpl: float = 30.0, min_sample: int = PARTNER_MIN_SAMPLE) -> DataFrame:
+    """Price paid per good lead by partner: rows bought times price, over good leads.
+
+    Partners with at least ``min_sample`` ids; Position 1 is the cheapest good lead, ties by
+    partner. A partner without good leads has a null cost and comes last.
+    """
+    seg = (
+        leads.where(F.col("Partner").isNotNull())
+        .groupBy("Partner")
+        .agg(
+            F.count(F.lit(1)).alias("Rows"),
+            F.count("VendorLeadID").alias("TotalLeads"),
+            F.coalesce(F.sum("IsGood"), F.lit(0)).cast("bigint").alias("GoodLeads"),
+        )
+        .where(F.col("TotalLeads") >= F.lit(min_sample))
+    )
+    seg = seg.withColumns(
+        {
+            "Spend": F.col("Rows") * F.lit(float(current_cpl)),
+            "CostPerGoodLead": F.try_divide(F.col("Rows") * F.lit(float(current_cpl)), F.col("GoodLeads").cast("double")),
+        }
+    )
+    return with_position(seg, [F.col("CostPerGoodLead").asc_nulls_last(), F.col("Partner").asc()])

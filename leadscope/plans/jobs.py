@@ -423,3 +423,11 @@ def quality_report_run(spark: SparkSession, tables_dir: str, setting_id: int = S
     """Runs the whole report for one parameter set into a new folder; returns its manifest."""
     settings = rp.settings_from_table(report_settings(spark, tables_dir), setting_id)
     return rp.run_quality_report(lead_rows(spark, tables_dir), settings, new_output_dir(spark, "quality-report"))
+
+
+def segment_lift_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sg.segment_lift_significance(enriched_leads(spark, tables_dir))
+
+
+def partner_cost_per_good_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sg.partner_cost_per_good_lead(enriched_leads(spark, tables_dir))

@@ -779,6 +779,21 @@ FROM per LEFT JOIN scen s ON s.setting_id = per.setting_id
 )
 
 
+PARTNER_COST_PER_GOOD_LEAD = _with(
+    """
+, p AS (
+  SELECT Partner, CAST(count(*) AS BIGINT) AS Rows, CAST(count(VendorLeadID) AS BIGINT) AS TotalLeads,
+         CAST(coalesce(sum(IsGood), 0) AS BIGINT) AS GoodLeads
+  FROM enriched WHERE Partner IS NOT NULL GROUP BY Partner HAVING count(VendorLeadID) >= 100
+)
+SELECT Partner, Rows, TotalLeads, GoodLeads, CAST(Rows AS DOUBLE) * 30.0 AS Spend,
+       CAST(Rows AS DOUBLE) * 30.0 / NULLIF(CAST(GoodLeads AS DOUBLE), 0) AS CostPerGoodLead,
+       CAST(row_number() OVER (ORDER BY CAST(Rows AS DOUBLE) * 30.0 / NULLIF(CAST(GoodLeads AS DOUBLE), 0) ASC NULLS LAST, Partner) AS INTEGER) AS Position
+FROM p
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to reference SQL, for the jobs whose result SQL states exactly."""
     return {
@@ -838,6 +853,7 @@ def oracle_queries() -> dict[str, str]:
         "max_volume_widgets_at_target": MAX_VOLUME_WIDGETS_AT_TARGET,
         "validate_report_settings": VALIDATE_REPORT_SETTINGS,
         "scenario_sweep_by_settings": SCENARIO_SWEEP_BY_SETTINGS,
+        "partner_cost_per_good_lead": PARTNER_COST_PER_GOOD_LEAD,
         "repeated_lead_rows": REPEATED_LEAD_ROWS,
         "duplicate_vendor_ids": DUPLICATE_VENDOR_IDS,
         "lead_data_quality_profile": LEAD_DATA_QUALITY_PROFILE,
