@@ -85,6 +85,20 @@ def conform_leads(df: DataFrame, provenance: bool = True) -> DataFrame:
     return df.select(*[_typed(df, f) for f in fields])
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    A small table stored as one Parquet row group is read by a single task, and every
+    row-wise step fused into that stage (enrichment, partial aggregation) would run there
+    too. Large inputs already have more splits than cores and are returned unchanged, so
+    they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_lead_rows(spark: SparkSession, path: str) -> DataFrame:
     """Reads landed lead rows (Parquet) and conforms them to the declared schema."""
-    return conform_leads(spark.read.parquet(path))
+    return conform_leads(spread_small_input(spark.read.parquet(path)))
