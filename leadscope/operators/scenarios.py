@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadscope import functions as lf
 from leadscope.session import materialize
-from leadscope.operators.overview import DEFAULT_TARGET, baseline_rate
+from leadscope.operators.overview import DEFAULT_TARGET
 from leadscope.operators.ranking import rate_order, with_position, with_running_sums
 from leadscope.operators.segments import SCENARIO_STATE_MIN, SCENARIO_WIDGET_MIN, segment_stats
 
@@ -134,15 +134,16 @@ def optimization_scenarios(
     target: float = DEFAULT_TARGET,
     widget_min: int = SCENARIO_WIDGET_MIN,
     state_min: int = SCENARIO_STATE_MIN,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The scenario table: each restriction that passes its gate, with ScenarioOrder 1-4.
 
     1 and 2 pool the best 3 and 5 widgets (needs that many eligible widgets); 3 keeps
     rows in a top-10 state and a top-5 widget (more than 100 rows); 4 keeps rows with an
     address or phone score of at least 4 (more than 100 address scores in the table and
-    more than 100 rows kept).
+    more than 100 rows kept). ``cells`` may pass in :func:`lead_cells` of ``leads``.
     """
-    cells = lead_cells(leads)
+    cells = lead_cells(leads) if cells is None else cells
     totals = _cell_totals(cells)
     all_rows = totals.select("AllRows").scalar()
     widgets = _segments_from_cells(cells, "WidgetName_Clean", widget_min)
@@ -233,8 +234,10 @@ def target_feasibility(leads: DataFrame, target: float = DEFAULT_TARGET) -> Data
     A best scenario at 9.596 against 9.6 fails its own MeetsTarget but is achievable
     here, because the displayed rate is compared.
     """
-    scen = optimization_scenarios(leads, target)
-    base = baseline_rate(leads)
+    cells = lead_cells(leads)
+    scen = optimization_scenarios(leads, target, cells=cells)
+    totals = _cell_totals(cells)
+    base = totals.select(lf.rate_percent(F.col("AllGood"), F.col("AllRows"))).scalar()
     agg = scen.agg(F.max(lf.round2(F.col("ExpectedQuality"))).alias("_best"), F.count(F.lit(1)).alias("Scenarios"))
     best = F.coalesce(F.col("_best"), base)
     return agg.select(
@@ -262,8 +265,9 @@ def scenario_revenue(
     leads: DataFrame, target: float = DEFAULT_TARGET, current_cpl: float = CURRENT_CPL, new_cpl: float = NEW_CPL
 ) -> DataFrame:
     """Revenue of each scenario's kept leads, at the new price only when it meets the target."""
-    scen = optimization_scenarios(leads, target)
-    current = leads.agg(F.count(F.lit(1)) * F.lit(float(current_cpl))).scalar()
+    cells = lead_cells(leads)
+    scen = optimization_scenarios(leads, target, cells=cells)
+    current = _cell_totals(cells).select(F.col("AllRows") * F.lit(float(current_cpl))).scalar()
     revenue = F.col("Leads") * F.when(F.col("MeetsTarget"), F.lit(float(new_cpl))).otherwise(F.lit(float(current_cpl)))
     return scen.select(
         "ScenarioOrder",
@@ -300,13 +304,15 @@ def scenario_sweep_by_settings(leads: DataFrame, settings: DataFrame) -> DataFra
         F.col("new_cpl").cast("double").alias("_new_cpl"),
         F.coalesce(F.col("volume_retention").cast("double"), F.lit(VOLUME_RETENTION)).alias("_retention"),
     )
+    # The validated parameters are read by every branch below: write them once.
+    params = materialize(params)
     small = params.count() <= MAX_BROADCAST_SETTINGS
     per_setting = F.broadcast(params) if small else params
 
     cells = lead_cells(leads)
     totals = _cell_totals(cells)
     all_rows = totals.select("AllRows").scalar()
-    base = baseline_rate(leads)
+    base = totals.select(lf.rate_percent(F.col("AllGood"), F.col("AllRows"))).scalar()
 
     def ranked(key: str, min_col: str) -> DataFrame:
         seg = (

@@ -93,10 +93,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     too. Large inputs already have more splits than cores and are returned unchanged, so
     they pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the plan as it is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_lead_rows(spark: SparkSession, path: str) -> DataFrame:
