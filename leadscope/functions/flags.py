@@ -56,6 +56,6 @@ def flag_call_center(publisher_campaign: Column, mark: str = CALL_CENTER_MARK) -
 def flag_branded(advertiser_campaign: Column, mark: str = BRANDED_MARK) -> Column:
     """1 when the advertiser campaign contains ``branded`` in any case; null gives 0.
 
-    ``Unbranded`` campaigns therefore count as branded, as in the source report.
+    ``Unbranded`` campaigns therefore count as branded too.
     """
     return _flag(F.lower(advertiser_campaign).contains(mark.lower()))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from leadscope import functions as lf
 from leadscope.operators.ranking import with_position
 
-# Default target good-lead rate in percent (named a closed rate in the source report, but
-# compared with the good-lead rate).
+# Default target rate in percent. Report settings call it a closed-rate target, but it is
+# compared with the good-lead rate throughout.
 DEFAULT_TARGET = 9.6
 
 

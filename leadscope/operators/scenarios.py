@@ -8,7 +8,7 @@ gates stay in the plan as filters, so a failed gate simply yields no row.
 
 ``VolumeImpact`` is the percentage of all rows kept, and ``MeetsTarget`` compares the
 unrounded expected rate with the target (a good-lead rate, although the target is named
-a closed rate in the source report).
+a closed rate in report settings).
 """
 
 from __future__ import annotations

@@ -301,7 +301,7 @@ def segments_above_target(
 ) -> DataFrame:
     """Widgets, states and partners whose unrounded good rate reaches the target.
 
-    The target, although named a closed rate in the source report, is compared with the
+    The target, although report settings call it a closed-rate target, is compared with the
     good-lead rate, which flatters the verdict because good includes closed.
     """
     seg = multi_segment_stats(leads, scenario_dimensions(widget_min, state_min, partner_min))
