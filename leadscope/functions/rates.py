@@ -17,12 +17,13 @@ def rate_percent(part: Column, whole: Column) -> Column:
 
 
 def round2(x: Column) -> Column:
-    """Rounds to 2 decimal places, exact halves to even (``3.125`` gives ``3.12``).
+    """Rounds to 2 decimal places from the exact binary value, exact halves to even.
 
-    Scaling by 100 first keeps values that lie just below a half (such as ``2.675``)
-    below it, as rounding the exact binary value does.
+    ``2.675`` is stored as 2.67499999... and gives 2.67, while ``3.125`` is an exact half
+    and gives 3.12. Scaling by 100 first would round 2.675 * 100 up to 267.5, so the value
+    goes through the exact decimal formatter instead. Meant for small result tables.
     """
-    return F.rint(x * F.lit(100.0)) / F.lit(100.0)
+    return fixed2(x).cast("double")
 
 
 def fixed2(x: Column) -> Column:

@@ -204,6 +204,24 @@ FROM baseline
 """
 )
 
+OVERVIEW_DISPLAY_TEXT = (
+    "WITH s AS ("
+    + OVERVIEW_SUMMARY
+    + """)
+SELECT format('{:,}', TotalLeads) AS TotalText,
+       format('{:.2f}', QualityRate) || '%' AS QualityText,
+       format('{:.2f}', ClosedRate) || '%' AS ClosedText,
+       format('{:.2f}', QualityGap) || 'pp vs target' AS QualityGapText,
+       format('{:.2f}', ClosedGap) || 'pp vs target' AS ClosedGapText,
+       '+' || format('{:.2f}', ImprovementNeeded) || 'pp' AS ImprovementText,
+       strftime(StartDate, '%B %d, %Y') AS StartText,
+       strftime(EndDate, '%B %d, %Y') AS EndText,
+       CAST(DurationDays AS VARCHAR) || ' days' AS DurationText,
+       left(BestWidget, 30) || '...' AS BestWidgetText
+FROM s
+"""
+)
+
 SEGMENT_STATS_ANY = segment_sql("State", 30, "Segment")
 SEGMENT_STATS_WIDGET = segment_sql("WidgetName_Clean", 30)
 SEGMENT_STATS_FORM_PAGES = segment_sql("FormPages", 30)
@@ -277,9 +295,9 @@ ROUNDED_DRIVER_TABLES = _with(
     _DRIVER_SEGMENTS
     + """
 SELECT Dimension, Segment, TotalLeads, GoodLeads, ClosedLeads,
-       round_even(QualityRate * 100, 0) / 100 AS QualityRate,
-       round_even(ClosedRate * 100, 0) / 100 AS ClosedRate,
-       round_even(DeltaVsBaseline * 100, 0) / 100 AS DeltaVsBaseline, Position
+       CAST(format('{:.2f}', QualityRate) AS DOUBLE) AS QualityRate,
+       CAST(format('{:.2f}', ClosedRate) AS DOUBLE) AS ClosedRate,
+       CAST(format('{:.2f}', DeltaVsBaseline) AS DOUBLE) AS DeltaVsBaseline, Position
 FROM report
 """
 )
@@ -497,7 +515,7 @@ SCENARIO_SCORE_FILTER = _with(
 TARGET_FEASIBILITY = _with(
     _SCENARIOS
     + """
-, b AS (SELECT coalesce(max(round_even(ExpectedQuality * 100, 0) / 100), (SELECT QualityRate FROM baseline)) AS best, count(*) AS n FROM scen)
+, b AS (SELECT coalesce(max(CAST(format('{:.2f}', ExpectedQuality) AS DOUBLE)), (SELECT QualityRate FROM baseline)) AS best, count(*) AS n FROM scen)
 SELECT best AS BestQuality, coalesce(best >= CAST(9.6 AS DOUBLE), false) AS Achievable, CAST(n AS BIGINT) AS Scenarios FROM b
 """
 )
@@ -766,7 +784,7 @@ scen AS (
          coalesce({_rate('good', 'leads')} >= t, false) AS MeetsTarget
   FROM raw
 ),
-best AS (SELECT setting_id, max(round_even(ExpectedQuality * 100, 0) / 100) AS b FROM scen GROUP BY setting_id),
+best AS (SELECT setting_id, max(CAST(format('{{:.2f}}', ExpectedQuality) AS DOUBLE)) AS b FROM scen GROUP BY setting_id),
 per AS (
   SELECT p.*, coalesce(best.b, (SELECT QualityRate FROM baseline)) AS BestQuality
   FROM params p LEFT JOIN best ON best.setting_id = p.setting_id
@@ -810,6 +828,7 @@ def oracle_queries() -> dict[str, str]:
         "quality_breakdown": QUALITY_BREAKDOWN,
         "best_segments": BEST_SEGMENTS,
         "overview_summary": OVERVIEW_SUMMARY,
+        "overview_display_text": OVERVIEW_DISPLAY_TEXT,
         "segment_stats_any": SEGMENT_STATS_ANY,
         "segment_stats_widget": SEGMENT_STATS_WIDGET,
         "segment_stats_form_pages": SEGMENT_STATS_FORM_PAGES,

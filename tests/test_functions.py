@@ -146,3 +146,18 @@ def test_conform_turns_nan_scores_into_nulls_and_names_missing_columns(spark):
     with pytest.raises(MissingColumnsError) as err:
         conform_leads(df.drop("CallStatus", "State"))
     assert err.value.missing == ["CallStatus", "State"]
+
+
+@pytest.mark.parametrize(
+    "x,text,rounded",
+    [(3.125, "3.12", 3.12), (2.675, "2.67", 2.67), (-0.405, "-0.41", -0.41), (1234.565, "1234.57", 1234.57),
+     (0.005, "0.01", 0.01), (1.005, "1.00", 1.0), (28.999999999999996, "29.00", 29.0), (9.596, "9.60", 9.6)],
+)
+def test_two_place_rounding_uses_the_exact_binary_value(spark, x, text, rounded):
+    from pyspark.sql import functions as F
+
+    from leadscope.functions.rates import fixed2, round2
+
+    r = spark.createDataFrame([(x,)], "x double").select(fixed2(F.col("x")).alias("t"), round2(F.col("x")).alias("r")).collect()[0]
+    assert r["t"] == text == f"{x:.2f}"
+    assert r["r"] == rounded == round(x, 2)
