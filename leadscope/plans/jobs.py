@@ -46,6 +46,11 @@ def raw_lead_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "lead_rows"))
 
 
+def landed_lead_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lead rows with the declared types and every value as landed (NaN scores kept)."""
+    return read_lead_rows(spark, table_path(tables_dir, "lead_rows"), nan_to_null_scores=False)
+
+
 def enriched_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return en.enrich_leads(lead_rows(spark, tables_dir))
 
@@ -251,9 +256,9 @@ def late_lead_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leads_in_top_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lead rows as landed (CallStatus unchanged) plus WidgetName_Clean and IsGood."""
+    """Lead rows as landed (CallStatus and scores unchanged) plus WidgetName_Clean and IsGood."""
     rows = lead_rows(spark, tables_dir)
-    flagged = rows.withColumns(
+    flagged = landed_lead_rows(spark, tables_dir).withColumns(
         {
             "WidgetName_Clean": lf.widget_clean(F.col("WidgetName")),
             "IsGood": lf.flag_good(lf.fill_status(F.col("CallStatus"))),
@@ -275,7 +280,10 @@ def scenario_score_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def optimization_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.optimization_scenarios(enriched_leads(spark, tables_dir))
+    """Writes the report's scenario table to the shared folder and returns it, read back."""
+    path = new_output_dir(spark, "scenarios")
+    sc.optimization_scenarios(enriched_leads(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def target_feasibility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +394,7 @@ def export_leads_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_latest_lead_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges all landed rows into a new latest-status table, then merges them again (no-op)."""
     target = new_output_dir(spark, "latest-status")
-    rows = lead_rows(spark, tables_dir)
+    rows = landed_lead_rows(spark, tables_dir)
     tb.merge_latest_status(rows, target)
     tb.merge_latest_status(rows, target)
     return tb.latest_status_table(spark, target)

@@ -14,7 +14,8 @@ conformed AS (
   SELECT SourceFile, CAST(SourceRow AS BIGINT) AS SourceRow, FileModified, LeadCreated, VendorLeadID,
          CallStatus, WidgetName, Partner, PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel,
          CASE WHEN isnan(AddressScore) THEN NULL ELSE AddressScore END AS AddressScore,
-         CASE WHEN isnan(PhoneScore) THEN NULL ELSE PhoneScore END AS PhoneScore
+         CASE WHEN isnan(PhoneScore) THEN NULL ELSE PhoneScore END AS PhoneScore,
+         AddressScore AS RawAddressScore, PhoneScore AS RawPhoneScore
   FROM lead_rows
 ),
 e1 AS (
@@ -26,6 +27,7 @@ e1 AS (
 leads AS (
   SELECT SourceFile, SourceRow, FileModified, LeadCreated, VendorLeadID, CallStatus, WidgetName, Partner,
          PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel, AddressScore, PhoneScore, RawCallStatus,
+         RawAddressScore, RawPhoneScore,
          CAST(CallStatus IN ('Closed', 'EP Sent', 'EP Received', 'EP Confirmed') AS INTEGER) AS IsGood,
          CAST(CallStatus IN ('Unable to Contact', 'Contacted - Invalid Profile', 'Contacted - Doesn''t Qualify') AS INTEGER) AS IsBad,
          CAST(CallStatus = 'Closed' AS INTEGER) AS IsClosed,
@@ -101,6 +103,7 @@ FROM seg
 
 CONFORM_LEAD_ROWS = _with(f"SELECT {LEAD_ROW_COLS} FROM conformed")
 
+
 LEAD_QUALITY_FLAGS = _with("SELECT SourceFile, SourceRow, FileModified, CallStatus, IsGood, IsBad, IsClosed FROM enriched")
 
 CAMPAIGN_FLAGS = _with(
@@ -467,7 +470,8 @@ LEADS_IN_TOP_SEGMENTS = _with(
     _TOP_LISTS
     + """
 SELECT SourceFile, SourceRow, FileModified, LeadCreated, VendorLeadID, RawCallStatus AS CallStatus, WidgetName, Partner,
-       PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel, AddressScore, PhoneScore, WidgetName_Clean, IsGood
+       PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel, RawAddressScore AS AddressScore,
+       RawPhoneScore AS PhoneScore, WidgetName_Clean, IsGood
 FROM kept
 """
 )
@@ -646,9 +650,7 @@ UPSERT_LATEST_LEAD_STATUS = f"""
 WITH r AS (
   SELECT DISTINCT * FROM (
     SELECT SourceFile, CAST(SourceRow AS BIGINT) AS SourceRow, FileModified, LeadCreated, VendorLeadID, CallStatus, WidgetName,
-           Partner, PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel,
-           CASE WHEN isnan(AddressScore) THEN NULL ELSE AddressScore END AS AddressScore,
-           CASE WHEN isnan(PhoneScore) THEN NULL ELSE PhoneScore END AS PhoneScore
+           Partner, PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel, AddressScore, PhoneScore
     FROM lead_rows WHERE VendorLeadID IS NOT NULL
   )
 ),

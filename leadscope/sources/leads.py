@@ -53,7 +53,7 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _typed(df: DataFrame, field: T.StructField) -> Column:
+def _typed(df: DataFrame, field: T.StructField, nan_to_null_scores: bool = True) -> Column:
     name = field.name
     if name not in df.columns:
         return F.lit(None).cast(field.dataType).alias(name)
@@ -65,24 +65,25 @@ def _typed(df: DataFrame, field: T.StructField) -> Column:
         col = col.cast("string")
     else:
         col = col.cast(field.dataType)
-    if name in SCORE_COLUMNS:
+    if name in SCORE_COLUMNS and nan_to_null_scores:
         col = nan_to_null(col)
     return col.alias(name)
 
 
-def conform_leads(df: DataFrame, provenance: bool = True) -> DataFrame:
+def conform_leads(df: DataFrame, provenance: bool = True, nan_to_null_scores: bool = True) -> DataFrame:
     """Gives lead rows the declared schema, in declared order, one output row per input row.
 
     Values are unchanged except that NaN scores become null; text is neither trimmed nor
     case-folded. A missing score column is added as null. Missing required columns raise
-    one :class:`MissingColumnsError` naming all of them. ISO text dates are parsed.
+    one :class:`MissingColumnsError` naming all of them. ISO text dates are parsed. With
+    ``nan_to_null_scores=False`` NaN scores are kept as landed.
     """
     fields = (PROVENANCE_FIELDS if provenance else []) + LEAD_FIELDS
     required = [f.name for f in fields if f.name not in SCORE_COLUMNS]
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise MissingColumnsError(missing)
-    return df.select(*[_typed(df, f) for f in fields])
+    return df.select(*[_typed(df, f, nan_to_null_scores) for f in fields])
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -102,6 +103,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df if splits >= cores else df.repartition(cores)
 
 
-def read_lead_rows(spark: SparkSession, path: str) -> DataFrame:
+def read_lead_rows(spark: SparkSession, path: str, nan_to_null_scores: bool = True) -> DataFrame:
     """Reads landed lead rows (Parquet) and conforms them to the declared schema."""
-    return conform_leads(spread_small_input(spark.read.parquet(path)))
+    return conform_leads(spread_small_input(spark.read.parquet(path)), nan_to_null_scores=nan_to_null_scores)
