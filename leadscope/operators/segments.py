@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
-from leadscope.operators.overview import DEFAULT_TARGET, baseline_rate, total_rows
+from leadscope.operators.overview import DEFAULT_TARGET, total_rows
 from leadscope.operators.ranking import rate_order, with_position
 
 DEFAULT_MIN_SAMPLE = 30
@@ -40,6 +40,16 @@ def _segment_aggs(closed: bool = True) -> list[Column]:
     return aggs
 
 
+def _with_total_rate(agg: DataFrame, is_total: Column) -> DataFrame:
+    """Adds ``_base``, the good rate (over rows) of the grand-total row, to every row.
+
+    The total rides in the same aggregation as the segments, so the leads are scanned and
+    shuffled once; the window runs over the small aggregated table.
+    """
+    rate = lf.rate_percent(F.col("GoodLeads"), F.col("_rows"))
+    return agg.withColumn("_base", F.max(F.when(is_total, rate)).over(Window.partitionBy()))
+
+
 def segment_stats(
     leads: DataFrame,
     key: str,
@@ -50,14 +60,16 @@ def segment_stats(
 
     Keeps values with ``TotalLeads >= min_sample``. Position 1 is the highest unrounded
     good rate; ties go to the smaller value (numeric order for numbers). ``baseline``
-    defaults to the good rate over all of ``leads``, null keys included.
+    defaults to the good rate over all of ``leads``, null keys included, computed by the
+    same aggregation as a grand-total grouping set.
     """
-    base = baseline if baseline is not None else baseline_rate(leads)
+    agg = leads.groupingSets([[key], []], key).agg(
+        *_segment_aggs(), F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid")
+    )
+    agg = _with_total_rate(agg, F.col("_gid") > 0)
+    base = baseline if baseline is not None else F.col("_base")
     seg = (
-        leads.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(*_segment_aggs())
-        .where(F.col("TotalLeads") >= F.lit(min_sample))
+        agg.where((F.col("_gid") == 0) & F.col(key).isNotNull() & (F.col("TotalLeads") >= F.lit(min_sample)))
         .withColumns(
             {
                 "QualityRate": lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")),
@@ -65,6 +77,7 @@ def segment_stats(
             }
         )
         .withColumn("DeltaVsBaseline", F.col("QualityRate") - base)
+        .select(key, "TotalLeads", "GoodLeads", "ClosedLeads", "QualityRate", "ClosedRate", "DeltaVsBaseline")
     )
     return with_position(seg, rate_order("QualityRate", key))
 
@@ -178,11 +191,13 @@ def multi_segment_stats(leads: DataFrame, dimensions: Sequence[Dimension], basel
 
     Columns: Dimension, Segment (text), SortValue (numeric value for numeric dimensions),
     TotalLeads, GoodLeads, ClosedLeads, QualityRate, ClosedRate, DeltaVsBaseline, Position
-    (within each Dimension). Unranked dimensions get null ClosedLeads, ClosedRate,
-    DeltaVsBaseline and Position.
+    (within each Dimension) and ``_base``, the whole-table good rate. Unranked dimensions
+    get null ClosedLeads, ClosedRate, DeltaVsBaseline and Position. The whole-table rate
+    comes from a grand-total group of the same aggregation.
     """
-    base = baseline if baseline is not None else baseline_rate(leads)
+    total = F.struct(F.lit(TOTAL).alias("Dimension"), F.lit(TOTAL).alias("Segment"), F.lit(None).cast("double").alias("SortValue"))
     pairs = F.array(
+        total,
         *[
             F.struct(
                 F.lit(d.name).alias("Dimension"),
@@ -190,18 +205,21 @@ def multi_segment_stats(leads: DataFrame, dimensions: Sequence[Dimension], basel
                 (F.col(d.column).cast("double") if d.numeric else F.lit(None).cast("double")).alias("SortValue"),
             )
             for d in dimensions
-        ]
+        ],
     )
     exploded = leads.select("VendorLeadID", "IsGood", "IsClosed", F.inline(pairs)).where(F.col("Segment").isNotNull())
-    seg = exploded.groupBy("Dimension", "Segment", "SortValue").agg(*_segment_aggs())
+    seg = exploded.groupBy("Dimension", "Segment", "SortValue").agg(*_segment_aggs(), F.count(F.lit(1)).alias("_rows"))
+    seg = _with_total_rate(seg, F.col("Dimension") == F.lit(TOTAL))
+    base = baseline if baseline is not None else F.col("_base")
     mins = F.create_map(*[x for d in dimensions for x in (F.lit(d.name), F.lit(d.min_sample))])
-    seg = seg.where(F.col("TotalLeads") >= F.element_at(mins, F.col("Dimension")))
+    seg = seg.where((F.col("Dimension") != F.lit(TOTAL)) & (F.col("TotalLeads") >= F.element_at(mins, F.col("Dimension"))))
     seg = seg.withColumns(
         {
             "QualityRate": lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")),
             "ClosedRate": lf.rate_percent(F.col("ClosedLeads"), F.col("TotalLeads")),
         }
     ).withColumn("DeltaVsBaseline", F.col("QualityRate") - base)
+    seg = seg.drop("_rows")
     seg = with_position(seg, rate_order("QualityRate", ["SortValue", "Segment"]), partition_by=["Dimension"])
     unranked = [d.name for d in dimensions if not d.ranked]
     if unranked:
@@ -217,6 +235,9 @@ def multi_segment_stats(leads: DataFrame, dimensions: Sequence[Dimension], basel
     return seg
 
 
+# Label of the grand-total group that rides along in multi-dimension aggregations.
+TOTAL = "_all"
+
 REPORT_COLUMNS = [
     "Dimension",
     "Segment",
@@ -271,14 +292,13 @@ def driver_comparison(leads: DataFrame, min_sample: int = DEFAULT_MIN_SAMPLE, ta
     Top k widgets and states, every eligible partner, and every address score with
     Position counted from the lowest score upward.
     """
-    base = baseline_rate(leads)
     dims = [
         Dimension("Widget", "WidgetName_Clean", min_sample),
         Dimension("Partner", "Partner", PARTNER_MIN_SAMPLE),
         Dimension("State", "State", min_sample),
         Dimension("AddressScore", "AddressScore", min_sample, numeric=True),
     ]
-    seg = multi_segment_stats(leads, dims, base)
+    seg = multi_segment_stats(leads, dims)
     seg = with_position(seg, [F.col("SortValue").asc()], name="ScorePosition", partition_by=["Dimension"])
     is_score = F.col("Dimension") == F.lit("AddressScore")
     keep = F.col("Dimension").isin("Partner", "AddressScore") | (F.col("Position") <= F.lit(k))
@@ -287,7 +307,7 @@ def driver_comparison(leads: DataFrame, min_sample: int = DEFAULT_MIN_SAMPLE, ta
         "Segment",
         F.when(is_score, F.col("ScorePosition")).otherwise(F.col("Position")).alias("Position"),
         "QualityRate",
-        base.alias("Baseline"),
+        F.col("_base").alias("Baseline"),
         F.lit(float(target)).alias("Target"),
     )
 
@@ -326,17 +346,19 @@ def cell_stats(
 
     Position ranks the whole output by good rate, ties by the keys in order.
     """
-    base = baseline if baseline is not None else baseline_rate(leads)
-    cond = None
+    cond = F.col("_gid") == 0
     for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
+        cond = cond & F.col(k).isNotNull()
+    agg = leads.groupingSets([list(keys), []], *keys).agg(
+        *_segment_aggs(closed=False), F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid")
+    )
+    agg = _with_total_rate(agg, F.col("_gid") > 0)
+    base = baseline if baseline is not None else F.col("_base")
     cells = (
-        leads.where(cond)
-        .groupBy(*keys)
-        .agg(*_segment_aggs(closed=False))
-        .where(F.col("TotalLeads") >= F.lit(min_sample))
+        agg.where(cond & (F.col("TotalLeads") >= F.lit(min_sample)))
         .withColumn("QualityRate", lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")))
         .withColumn("DeltaVsBaseline", F.col("QualityRate") - base)
+        .select(*keys, "TotalLeads", "GoodLeads", "QualityRate", "DeltaVsBaseline")
     )
     return with_position(cells, rate_order("QualityRate", list(keys)))
 
