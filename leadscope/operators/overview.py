@@ -132,21 +132,56 @@ def best_segments(leads: DataFrame, dimensions=BEST_SEGMENT_DIMENSIONS) -> DataF
 
 
 def overview_summary(leads: DataFrame, target: float = DEFAULT_TARGET) -> DataFrame:
-    """The overview as one row: counts, rates, gaps, date range and best segments."""
+    """The overview as one row: counts, rates, gaps, date range and best segments.
+
+    One scan and one shuffle of the leads: rows are expanded into a grand-total group and
+    one group per partner, state and widget; the best segments and the totals are then
+    read off that small aggregated table.
+    """
     t = F.lit(float(target))
-    one = leads.agg(
-        F.count(F.lit(1)).alias("TotalLeads"),
-        _count_sum("IsGood").alias("GoodLeads"),
-        _count_sum("IsBad").alias("BadLeads"),
-        _count_sum("IsClosed").alias("ClosedLeads"),
-        F.min("LeadCreated").alias("StartDate"),
-        F.max("LeadCreated").alias("EndDate"),
+    total = "_all"
+    pairs = F.array(
+        F.struct(F.lit(total).alias("Dimension"), F.lit(total).alias("Segment")),
+        *[F.struct(F.lit(d).alias("Dimension"), F.col(c).cast("string").alias("Segment")) for d, c in BEST_SEGMENT_DIMENSIONS],
+    )
+    groups = (
+        leads.select("IsGood", "IsBad", "IsClosed", "LeadCreated", F.inline(pairs))
+        .where(F.col("Segment").isNotNull())
+        .groupBy("Dimension", "Segment")
+        .agg(
+            F.count(F.lit(1)).alias("Rows"),
+            _count_sum("IsGood").alias("Good"),
+            _count_sum("IsBad").alias("Bad"),
+            _count_sum("IsClosed").alias("Closed"),
+            F.avg("IsGood").alias("_mean"),
+            F.min("LeadCreated").alias("Start"),
+            F.max("LeadCreated").alias("End"),
+        )
+    )
+    per_dim = groups.groupBy("Dimension").agg(
+        F.min_by(F.col("Segment"), F.struct((-F.col("_mean")).alias("m"), F.col("Segment"))).alias("Best"),
+        F.sum("Rows").alias("Rows"),
+        F.sum("Good").alias("Good"),
+        F.sum("Bad").alias("Bad"),
+        F.sum("Closed").alias("Closed"),
+        F.min("Start").alias("Start"),
+        F.max("End").alias("End"),
     )
-    best = best_segments(leads)
-
-    def best_of(dim: str) -> Column:
-        return best.where(F.col("Dimension") == dim).select("Segment").scalar()
 
+    def of(dim: str, col: str) -> Column:
+        return F.max(F.when(F.col("Dimension") == F.lit(dim), F.col(col)))
+
+    one = per_dim.agg(
+        F.coalesce(of(total, "Rows"), F.lit(0)).cast("bigint").alias("TotalLeads"),
+        F.coalesce(of(total, "Good"), F.lit(0)).cast("bigint").alias("GoodLeads"),
+        F.coalesce(of(total, "Bad"), F.lit(0)).cast("bigint").alias("BadLeads"),
+        F.coalesce(of(total, "Closed"), F.lit(0)).cast("bigint").alias("ClosedLeads"),
+        of(total, "Start").alias("StartDate"),
+        of(total, "End").alias("EndDate"),
+        of("Partner", "Best").alias("BestPartner"),
+        of("State", "Best").alias("BestState"),
+        of("Widget", "Best").alias("BestWidget"),
+    )
     rated = one.withColumns(
         {
             "QualityRate": lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")),
@@ -166,9 +201,9 @@ def overview_summary(leads: DataFrame, target: float = DEFAULT_TARGET) -> DataFr
         "StartDate",
         "EndDate",
         lf.whole_days_between(F.col("StartDate"), F.col("EndDate")).alias("DurationDays"),
-        best_of("Partner").alias("BestPartner"),
-        best_of("State").alias("BestState"),
-        best_of("Widget").alias("BestWidget"),
+        "BestPartner",
+        "BestState",
+        "BestWidget",
     )
 
 

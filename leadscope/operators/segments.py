@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
-from leadscope.operators.overview import DEFAULT_TARGET, total_rows
+from leadscope.operators.overview import DEFAULT_TARGET
 from leadscope.operators.ranking import rate_order, with_position
 
 DEFAULT_MIN_SAMPLE = 30
@@ -271,11 +271,14 @@ def top_bottom(seg: DataFrame, key: str, k: int) -> DataFrame:
     Bottom rows keep their Position, so both sides list best first; short tables put a
     segment on both sides.
     """
-    n = seg.agg(F.count(F.lit(1))).scalar()
     cols = [key, "TotalLeads", "QualityRate", "DeltaVsBaseline", "Position"]
-    top = seg.where(F.col("Position") <= F.lit(k)).select(F.lit("top").alias("Side"), *cols)
-    bottom = seg.where(F.col("Position") > n - F.lit(k)).select(F.lit("bottom").alias("Side"), *cols)
-    return top.unionByName(bottom)
+    counted = seg.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
+    sides = F.array(
+        F.when(F.col("Position") <= F.lit(k), F.lit("top")),
+        F.when(F.col("Position") > F.col("_n") - F.lit(k), F.lit("bottom")),
+    )
+    tagged = counted.select(F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("Side"), *cols)
+    return tagged
 
 
 def top_bottom_widgets(leads: DataFrame, min_sample: int = DEFAULT_MIN_SAMPLE, k: int = 5) -> DataFrame:
@@ -373,10 +376,11 @@ def partner_campaign_cells(leads: DataFrame, min_sample: int = DEFAULT_MIN_SAMPL
 
 def address_phone_score_grid(leads: DataFrame) -> DataFrame:
     """Rows, good leads, good rate (over rows) and volume share per score pair, nulls included."""
-    total = total_rows(leads)
     grid = leads.groupBy("AddressScore", "PhoneScore").agg(
         F.count(F.lit(1)).alias("Rows"), F.coalesce(F.sum("IsGood"), F.lit(0)).cast("bigint").alias("GoodLeads")
     )
+    # The grid has one row per score pair; its row total is a window sum over it.
+    total = F.sum("Rows").over(Window.partitionBy())
     return grid.withColumns(
         {
             "QualityRate": lf.rate_percent(F.col("GoodLeads"), F.col("Rows")),
