@@ -54,6 +54,10 @@ def date_year_week(ts: Column) -> Column:
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, rounded down (not midnights crossed)."""
-    seconds = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(seconds / F.lit(86_400_000_000)).cast("bigint")
+    """Whole 24-hour periods from ``start`` to ``end``, rounded down (not midnights crossed).
+
+    Computed on the zone-less values, so the session time zone and its daylight-saving
+    shifts play no part.
+    """
+    micros = F.timestamp_diff("MICROSECOND", start, end)
+    return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")

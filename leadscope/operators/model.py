@@ -41,14 +41,13 @@ HASH_FEATURES = 1 << 18
 
 
 def _cut(cut_date: dt.date) -> F.Column:
-    return F.lit(dt.datetime.combine(cut_date, dt.time())).cast("timestamp_ntz")
+    """Midnight of the cut date as a zone-less timestamp."""
+    return F.to_timestamp_ntz(F.lit(cut_date.isoformat() + " 00:00:00"))
 
 
 def model_frame(leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> DataFrame:
     """Enriched leads with a label and the model's input columns (dated rows only)."""
-    years = (F.unix_micros(F.col("LeadCreated").cast("timestamp")) - F.unix_micros(_cut(cut_date).cast("timestamp"))) / F.lit(
-        365.25 * 86400e6
-    )
+    years = F.timestamp_diff("MICROSECOND", _cut(cut_date), F.col("LeadCreated")) / F.lit(365.25 * 86400e6)
     cols = [F.col(c).cast("string").alias(c) for c in CATEGORICAL_FEATURES]
     return leads.where(F.col("LeadCreated").isNotNull()).select(
         "SourceFile",

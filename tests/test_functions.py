@@ -161,3 +161,24 @@ def test_two_place_rounding_uses_the_exact_binary_value(spark, x, text, rounded)
     r = spark.createDataFrame([(x,)], "x double").select(fixed2(F.col("x")).alias("t"), round2(F.col("x")).alias("r")).collect()[0]
     assert r["t"] == text == f"{x:.2f}"
     assert r["r"] == rounded == round(x, 2)
+
+
+def test_day_counts_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from leadscope.functions.calendar import whole_days_between
+
+    rows = [
+        (dt.datetime(2024, 11, 2, 0, 30), dt.datetime(2024, 11, 3, 0, 0), 0),
+        (dt.datetime(2024, 3, 9, 12, 0), dt.datetime(2024, 3, 10, 12, 0), 1),
+        (dt.datetime(2020, 1, 1, 23, 0), dt.datetime(2020, 1, 3, 1, 0), 1),
+        (dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 4, 12), -1),
+    ]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz, want int")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = df.select(whole_days_between(F.col("a"), F.col("b")).alias("d"), "want").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r["d"] for r in got] == [r["want"] for r in got]
