@@ -2,7 +2,8 @@
 
 ``tables_dir`` holds one Parquet dataset per table (``lead_rows.parquet``,
 ``workbook_files.parquet``, ``report_settings.parquet``). Every job reads whole tables and
-returns a lazy ``DataFrame``; nothing is collected. Jobs that must write a table (the
+returns a lazy ``DataFrame``; no lead data passes through the driver (the report run reads
+one parameter row and counts the tables it wrote). Jobs that must write a table (the
 enriched table, exports, landed workbooks, models) write under the session's shared folder
 (``spark.checkpoint.dir``) and return what they wrote, read back.
 """
