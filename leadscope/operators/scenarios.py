@@ -310,9 +310,10 @@ def scenario_sweep_by_settings(leads: DataFrame, settings: DataFrame) -> DataFra
     per_setting = F.broadcast(params) if small else params
 
     cells = lead_cells(leads)
-    totals = _cell_totals(cells)
-    all_rows = totals.select("AllRows").scalar()
-    base = totals.select(lf.rate_percent(F.col("AllGood"), F.col("AllRows"))).scalar()
+    # One scalar subquery carries every whole-table total the branches below need.
+    tot = _cell_totals(cells).select(F.struct("*").alias("t")).scalar()
+    all_rows = tot["AllRows"]
+    base = lf.rate_percent(tot["AllGood"], tot["AllRows"])
 
     def ranked(key: str, min_col: str) -> DataFrame:
         seg = (
@@ -347,9 +348,7 @@ def scenario_sweep_by_settings(leads: DataFrame, settings: DataFrame) -> DataFra
         .where(F.col("_leads") > F.lit(MIN_SCENARIO_ROWS))
         .select("setting_id", F.lit(3).alias("ScenarioOrder"), *_scenario_row(WIDGETS_AND_STATES, F.col("_leads"), F.col("_good"), all_rows, F.col("_target")))
     )
-    scored = totals.select("AddressScored").scalar()
-    high_rows = totals.select("HighScoreRows").scalar()
-    high_good = totals.select("HighScoreGood").scalar()
+    scored, high_rows, high_good = tot["AddressScored"], tot["HighScoreRows"], tot["HighScoreGood"]
     c4 = params.where((scored > F.lit(MIN_SCENARIO_ROWS)) & (high_rows > F.lit(MIN_SCENARIO_ROWS))).select(
         "setting_id", F.lit(4).alias("ScenarioOrder"), *_scenario_row(SCORE_FILTER, high_rows, high_good, all_rows, F.col("_target"))
     )
