@@ -44,5 +44,8 @@ def materialize(df: DataFrame) -> DataFrame:
     a plan read: every branch then reads the written copy instead of recomputing it from
     the lead table, and a lost executor never forces a recomputation.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
     return df.checkpoint(eager=True)
