@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 # ``inf``) is not an amount.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Characters stripped from both ends of the typed amount.
-WHITESPACE = " \t\n\r\f\v"
+# Characters stripped from both ends of the typed amount: every character that Python's
+# str.isspace() accepts (ASCII blanks and separators, NEL, no-break space, Ogham space mark,
+# the general-punctuation spaces U+2000 to U+200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Bracket edges and labels: (lower, upper] with the first bracket also holding 0.
 DEBT_BRACKET_EDGES = (0.0, 10_000.0, 20_000.0, 30_000.0, 1_000_000.0)

@@ -21,7 +21,7 @@ conformed AS (
 e1 AS (
   SELECT * REPLACE (coalesce(CallStatus, 'Unknown') AS CallStatus), CallStatus AS RawCallStatus,
          replace(WidgetName, 'w-300250', 'w-302252') AS WidgetName_Clean,
-         regexp_replace(replace(replace(DebtLevel, ',', ''), '$', ''), '^\s+|\s+$', '', 'g') AS _debt_text
+         trim(replace(replace(DebtLevel, ',', ''), '$', ''), __WHITESPACE__) AS _debt_text
   FROM conformed
 ),
 leads AS (
@@ -66,6 +66,10 @@ baseline AS (
 )
 """
 
+# White space as Python's str.isspace() defines it, as a SQL string literal.
+WHITESPACE_LITERAL = "'" + "".join(chr(c) for c in range(0x110000) if chr(c).isspace()) + "'"
+ENRICHED_LEADS_CTE = ENRICHED_LEADS_CTE.replace("__WHITESPACE__", WHITESPACE_LITERAL)
+
 LEAD_ROW_COLS = (
     "SourceFile, SourceRow, FileModified, LeadCreated, VendorLeadID, CallStatus, WidgetName, Partner, "
     "PublisherCampaignName, AdvertiserCampaignName, State, DebtLevel, AddressScore, PhoneScore"
@@ -610,10 +614,10 @@ SELECT VendorLeadID, CAST(count(*) AS BIGINT) AS Occurrences, CAST(count(DISTINC
 FROM r GROUP BY VendorLeadID HAVING count(*) >= 2
 """
 
-LEAD_DATA_QUALITY_PROFILE = r"""
+LEAD_DATA_QUALITY_PROFILE_TEMPLATE = r"""
 WITH t AS (
   SELECT *, replace(WidgetName, 'w-300250', 'w-302252') AS wc,
-         regexp_replace(replace(replace(DebtLevel, ',', ''), '$', ''), '^\s+|\s+$', '', 'g') AS dt
+         trim(replace(replace(DebtLevel, ',', ''), '$', ''), __WHITESPACE__) AS dt
   FROM lead_rows
 ),
 u AS (
@@ -644,6 +648,7 @@ c AS (
 SELECT "Check", CAST(Rows AS BIGINT) AS Rows, CAST(Rows AS DOUBLE) / NULLIF(CAST(n AS DOUBLE), 0) AS Share
 FROM (UNPIVOT c ON COLUMNS(* EXCLUDE (n)) INTO NAME "Check" VALUE Rows)
 """
+LEAD_DATA_QUALITY_PROFILE = LEAD_DATA_QUALITY_PROFILE_TEMPLATE.replace("__WHITESPACE__", WHITESPACE_LITERAL)
 
 
 UPSERT_LATEST_LEAD_STATUS = f"""
