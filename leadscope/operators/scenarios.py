@@ -20,7 +20,7 @@ from leadscope import functions as lf
 from leadscope.session import materialize
 from leadscope.operators.overview import DEFAULT_TARGET
 from leadscope.operators.ranking import rate_order, with_position, with_running_sums
-from leadscope.operators.segments import SCENARIO_STATE_MIN, SCENARIO_WIDGET_MIN, segment_stats
+from leadscope.operators.segments import SCENARIO_STATE_MIN, SCENARIO_WIDGET_MIN
 
 # Scenario names, in report order.
 TOP3_WIDGETS = "Top 3 Widgets Only"
@@ -189,9 +189,12 @@ def leads_in_top_segments(
     are broadcast to semi-join the rows without shuffling them.
     """
     rows = leads if rows is None else rows
-    top_states = segment_stats(leads, "State", state_min).where(F.col("Position") <= F.lit(TOP_STATES)).select("State")
+    cells = lead_cells(leads)
+    top_states = _segments_from_cells(cells, "State", state_min).where(F.col("Position") <= F.lit(TOP_STATES)).select("State")
     top_widgets = (
-        segment_stats(leads, "WidgetName_Clean", widget_min).where(F.col("Position") <= F.lit(TOP_WIDGETS)).select("WidgetName_Clean")
+        _segments_from_cells(cells, "WidgetName_Clean", widget_min)
+        .where(F.col("Position") <= F.lit(TOP_WIDGETS))
+        .select("WidgetName_Clean")
     )
     kept = rows.join(F.broadcast(top_states), "State", "left_semi").join(F.broadcast(top_widgets), "WidgetName_Clean", "left_semi")
     return kept.select(*rows.columns)
