@@ -209,7 +209,11 @@ def overview_summary(leads: DataFrame, target: float = DEFAULT_TARGET) -> DataFr
 
 def overview_display_text(leads: DataFrame, target: float = DEFAULT_TARGET) -> DataFrame:
     """The overview figures as display strings: grouped counts, 2-place rates, long dates."""
-    s = overview_summary(leads, target)
+    return display_text_of(overview_summary(leads, target))
+
+
+def display_text_of(s: DataFrame) -> DataFrame:
+    """Display strings of an overview summary row (see :func:`overview_summary`)."""
     return s.select(
         lf.grouped_int(F.col("TotalLeads")).alias("TotalText"),
         F.concat(lf.fixed2(F.col("QualityRate")), F.lit("%")).alias("QualityText"),

@@ -231,14 +231,20 @@ def max_volume_widgets_at_target(leads: DataFrame, target: float = DEFAULT_TARGE
     return best.select("b.K", "b.LastSegment", "b.Leads", "b.ExpectedQuality", "b.VolumeImpact")
 
 
-def target_feasibility(leads: DataFrame, target: float = DEFAULT_TARGET) -> DataFrame:
+def target_feasibility(
+    leads: DataFrame,
+    target: float = DEFAULT_TARGET,
+    widget_min: int = SCENARIO_WIDGET_MIN,
+    state_min: int = SCENARIO_STATE_MIN,
+    cells: DataFrame | None = None,
+) -> DataFrame:
     """Best scenario rate as displayed (2 places), or the baseline when there is none.
 
     A best scenario at 9.596 against 9.6 fails its own MeetsTarget but is achievable
     here, because the displayed rate is compared.
     """
-    cells = lead_cells(leads)
-    scen = optimization_scenarios(leads, target, cells=cells)
+    cells = lead_cells(leads) if cells is None else cells
+    scen = optimization_scenarios(leads, target, widget_min, state_min, cells=cells)
     totals = _cell_totals(cells)
     base = totals.select(lf.rate_percent(F.col("AllGood"), F.col("AllRows"))).scalar()
     agg = scen.agg(F.max(lf.round2(F.col("ExpectedQuality"))).alias("_best"), F.count(F.lit(1)).alias("Scenarios"))
