@@ -145,3 +145,15 @@ def test_good_bad_unknown_add_up(spark, data_root):
     b = ov.baseline_metrics(leads).collect()[0]
     q = {r["Category"]: r["Count"] for r in ov.quality_breakdown(leads).collect()}
     assert sum(q.values()) == b["TotalLeads"] and b["ClosedLeads"] <= b["GoodLeads"]
+
+
+def test_segments_at_the_target_count_and_zero_dimensions_stay(spark):
+    rows = []
+    # State AA sits exactly at 10 percent, BB just below it; no partner reaches 100 ids.
+    for state, good in (("AA", 3), ("BB", 2)):
+        rows += [lead(len(rows), State=state, Partner="p", CallStatus="Closed" if i < good else "No") for i in range(30)]
+    leads = enriched(spark, rows)
+    above = sg.segments_above_target(leads, target=10.0).collect()
+    assert [(r["Dimension"], r["Segment"]) for r in above] == [("State", "AA")]
+    counts = {r["Dimension"]: r["Segments"] for r in sg.count_segments_above_target(leads, target=10.0).collect()}
+    assert counts == {"Widget": 0, "State": 1, "Partner": 0}
