@@ -157,3 +157,25 @@ def test_segments_at_the_target_count_and_zero_dimensions_stay(spark):
     assert [(r["Dimension"], r["Segment"]) for r in above] == [("State", "AA")]
     counts = {r["Dimension"]: r["Segments"] for r in sg.count_segments_above_target(leads, target=10.0).collect()}
     assert counts == {"Widget": 0, "State": 1, "Partner": 0}
+
+
+@pytest.mark.parametrize(
+    "dimension,fn,key",
+    [
+        ("Widget", sg.segment_by_widget, "WidgetName_Clean"),
+        ("FormPages", sg.segment_by_form_pages, "FormPages"),
+        ("Partner", sg.segment_by_partner, "Partner"),
+        ("DebtBracket", sg.segment_by_debt_bracket, "DebtBracket"),
+        ("AddressScore", sg.segment_by_address_score, "AddressScore"),
+        ("PhoneScore", sg.segment_by_phone_score, "PhoneScore"),
+    ],
+)
+def test_report_dimensions_equal_separate_groupings(spark, data_root, dimension, fn, key):
+    from pyspark.sql import functions as F
+
+    from leadscope.plans import jobs
+
+    leads = jobs.enriched_leads(spark, f"{data_root}/sf0.001")
+    report = sg.driver_segment_report(leads).where(F.col("Dimension") == dimension).drop("Dimension").collect()
+    alone = fn(leads).withColumn(key, F.col(key).cast("string")).collect()
+    assert sorted(map(tuple, report)) == sorted(map(tuple, alone))
