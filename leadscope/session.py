@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
 
     Falls back to a checkpoint folder set with ``SparkContext.setCheckpointDir``. When
-    neither is set and the master is local (every executor runs on this machine), a new
-    temporary folder becomes the checkpoint folder. Otherwise it raises, because a
-    machine-local folder is not visible to all executors of a cluster.
+    neither is set it raises: only the caller knows a folder that all executors share.
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf:
@@ -24,9 +21,6 @@ def shared_dir(spark: SparkSession) -> str:
             conf = None
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
-    if not conf and spark.sparkContext.master.startswith("local"):
-        conf = tempfile.mkdtemp(prefix="leadscope-")
-        spark.sparkContext.setCheckpointDir(conf)
     if not conf:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by all executors")
     return conf.rstrip("/")
