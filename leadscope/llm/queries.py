@@ -56,8 +56,8 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = byte_pairs.decode_texts(byte_pairs.encode_texts(docs, ranks).drop("text"), ranks)
-    return decoded.select(
+    encoded = write_table(byte_pairs.encode_texts(docs, ranks).drop("text"), "token-ids")
+    return byte_pairs.decode_texts(encoded, ranks).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
