@@ -2,8 +2,8 @@
 
 A Spark ML pipeline: features are hashed (``FeatureHasher``), so no vocabulary is built on
 the driver however many creatives or partners exist, then a logistic regression is fit
-with distributed optimisation. Nulls are simply absent features. A time term (years from
-the cut date) lets the model follow the slow upward drift of good-call rates.
+with distributed optimisation. Nulls are simply absent features. The creation date is no
+feature, so leads with the same features always get the same score.
 
 Rows created before the cut date train the model; rows on or after it are scored and
 evaluated. Rows without a creation date belong to neither.
@@ -36,7 +36,6 @@ CATEGORICAL_FEATURES = (
     "AddressScore",
     "PhoneScore",
 )
-TIME_FEATURE = "YearsFromCut"
 HASH_FEATURES = 1 << 18
 
 
@@ -45,9 +44,8 @@ def _cut(cut_date: dt.date) -> F.Column:
     return F.to_timestamp_ntz(F.lit(cut_date.isoformat() + " 00:00:00"))
 
 
-def model_frame(leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> DataFrame:
+def model_frame(leads: DataFrame) -> DataFrame:
     """Enriched leads with a label and the model's input columns (dated rows only)."""
-    years = F.timestamp_diff("MICROSECOND", _cut(cut_date), F.col("LeadCreated")) / F.lit(365.25 * 86400e6)
     cols = [F.col(c).cast("string").alias(c) for c in CATEGORICAL_FEATURES]
     return leads.where(F.col("LeadCreated").isNotNull()).select(
         "SourceFile",
@@ -56,7 +54,6 @@ def model_frame(leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> DataF
         "LeadCreated",
         "IsGood",
         F.col("IsGood").cast("double").alias("label"),
-        years.alias(TIME_FEATURE),
         *cols,
     )
 
@@ -68,7 +65,7 @@ def split_by_date(frame: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> tup
 
 def build_pipeline(reg_param: float = 1e-4, max_iter: int = 50) -> Pipeline:
     hasher = FeatureHasher(
-        inputCols=[*CATEGORICAL_FEATURES, TIME_FEATURE],
+        inputCols=list(CATEGORICAL_FEATURES),
         categoricalCols=list(CATEGORICAL_FEATURES),
         outputCol="features",
         numFeatures=HASH_FEATURES,
@@ -79,13 +76,13 @@ def build_pipeline(reg_param: float = 1e-4, max_iter: int = 50) -> Pipeline:
 
 def train_lead_quality_model(leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> PipelineModel:
     """Fits the pipeline on enriched leads created before ``cut_date``."""
-    train, _ = split_by_date(model_frame(leads, cut_date), cut_date)
+    train, _ = split_by_date(model_frame(leads), cut_date)
     return build_pipeline().fit(train)
 
 
 def score_leads(model: PipelineModel, leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> DataFrame:
     """Scores enriched leads created on or after ``cut_date``: provenance, IsGood and Score."""
-    _, test = split_by_date(model_frame(leads, cut_date), cut_date)
+    _, test = split_by_date(model_frame(leads), cut_date)
     scored = model.transform(test)
     return scored.select(
         "SourceFile", "SourceRow", "FileModified", "IsGood", vector_to_array("probability")[1].alias("Score")
@@ -94,7 +91,7 @@ def score_leads(model: PipelineModel, leads: DataFrame, cut_date: dt.date = DEFA
 
 def evaluate_model(model: PipelineModel, leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> DataFrame:
     """One row: TrainRows, TestRows, TestGoodRate, AUC and MeanPredicted (in percent)."""
-    frame = model_frame(leads, cut_date)
+    frame = model_frame(leads)
     train, test = split_by_date(frame, cut_date)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(scored)

@@ -289,10 +289,6 @@ def scenario_revenue(
     )
 
 
-# Settings tables larger than this are joined without a broadcast hint.
-MAX_BROADCAST_SETTINGS = 10_000
-
-
 def scenario_sweep_by_settings(leads: DataFrame, settings: DataFrame) -> DataFrame:
     """Scenarios, target verdict and revenue projection for every valid parameter set.
 
@@ -315,8 +311,6 @@ def scenario_sweep_by_settings(leads: DataFrame, settings: DataFrame) -> DataFra
     )
     # The validated parameters are read by every branch below: write them once.
     params = materialize(params)
-    small = params.count() <= MAX_BROADCAST_SETTINGS
-    per_setting = F.broadcast(params) if small else params
 
     cells = lead_cells(leads)
     # One scalar subquery carries every whole-table total the branches below need.
@@ -331,7 +325,7 @@ def scenario_sweep_by_settings(leads: DataFrame, settings: DataFrame) -> DataFra
             .agg(F.sum("TotalLeads").alias("TotalLeads"), F.sum("GoodLeads").alias("GoodLeads"))
             .withColumn("QualityRate", lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")))
         )
-        seg = seg.crossJoin(per_setting).where(F.col("TotalLeads") >= F.col(min_col))
+        seg = seg.crossJoin(params).where(F.col("TotalLeads") >= F.col(min_col))
         return with_position(seg, rate_order("QualityRate", key), partition_by=["setting_id"])
 
     widgets = ranked("WidgetName_Clean", "_wmin")

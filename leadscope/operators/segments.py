@@ -66,10 +66,12 @@ def segment_stats(
     agg = leads.groupingSets([[key], []], key).agg(
         *_segment_aggs(), F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid")
     )
+    # The minimum sample comes first, so that the window sees the reported segments only.
+    agg = agg.where((F.col("_gid") > 0) | (F.col(key).isNotNull() & (F.col("TotalLeads") >= F.lit(min_sample))))
     agg = _with_total_rate(agg, F.col("_gid") > 0)
     base = baseline if baseline is not None else F.col("_base")
     seg = (
-        agg.where((F.col("_gid") == 0) & F.col(key).isNotNull() & (F.col("TotalLeads") >= F.lit(min_sample)))
+        agg.where(F.col("_gid") == 0)
         .withColumns(
             {
                 "QualityRate": lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")),
@@ -421,6 +423,8 @@ def segment_lift_significance(
     # aggregated table, so the leads are scanned and shuffled once.
     everything = Window.partitionBy()
     is_all = F.col("Dimension") == F.lit("_all")
+    mins = F.create_map(*[x for d in dims for x in (F.lit(d.name), F.lit(d.min_sample))])
+    agg = agg.where(is_all | (F.col("_ids") >= F.element_at(mins, F.col("Dimension"))))
     agg = agg.withColumns(
         {
             "_n_all": F.max(F.when(is_all, F.col("Rows"))).over(everything),
@@ -428,8 +432,7 @@ def segment_lift_significance(
         }
     )
     n_all, g_all = F.col("_n_all"), F.col("_g_all")
-    mins = F.create_map(*[x for d in dims for x in (F.lit(d.name), F.lit(d.min_sample))])
-    seg = agg.where((F.col("Dimension") != "_all") & (F.col("_ids") >= F.element_at(mins, F.col("Dimension"))))
+    seg = agg.where(F.col("Dimension") != "_all")
     n1, g1 = F.col("Rows").cast("double"), F.col("GoodLeads").cast("double")
     n2, g2 = (n_all - F.col("Rows")).cast("double"), (g_all - F.col("GoodLeads")).cast("double")
     pooled = F.try_divide(g1 + g2, n1 + n2)

@@ -410,14 +410,10 @@ def workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_lead_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lands every workbook file into a new landing folder and returns the landed rows.
-
-    The load runs twice; the second run finds every file loaded and adds nothing.
-    """
+    """Lands every workbook file into a new landing folder and returns the landed rows."""
     landing = new_output_dir(spark, "landing")
     files = workbook_files(spark, tables_dir)
     wb.ingest_workbooks(files, landing)
-    wb.ingest_workbooks(files, landing)
     return wb.landed_rows(spark, landing)
 
 
@@ -437,12 +433,10 @@ def enrich_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_enrich_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keeps an enriched table current from the landed table; the second run adds nothing."""
+    """Brings a new enriched table up to date with the landed table."""
     path = new_output_dir(spark, "enriched-incremental")
-    landed = lead_rows(spark, tables_dir)
-    tb.append_new_file_versions(landed, path)
-    tb.append_new_file_versions(landed, path)
-    return spark.read.parquet(path)
+    tb.append_new_file_versions(lead_rows(spark, tables_dir), path)
+    return tb.enriched_table(spark, path)
 
 
 def export_leads_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,11 +448,10 @@ def export_leads_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_latest_lead_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges all landed rows into a new latest-status table, then merges them again (no-op)."""
+    """Merges all landed rows into a new latest-status table."""
     target = new_output_dir(spark, "latest-status")
     rows = landed_lead_rows(spark, tables_dir)
     tb.merge_latest_status(rows, target)
-    tb.merge_latest_status(rows, target)
     return tb.latest_status_table(spark, target)
 
 

@@ -31,6 +31,19 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/leadscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_run_dir(folder: str) -> str:
+    """A subfolder of ``folder`` for the output of one run; see :func:`committed_runs`."""
+    return f"{folder}/run={uuid.uuid4().hex[:12]}"
+
+
+def committed_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders of ``folder`` whose run committed in full; a stopped run never counts."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    runs = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(r.toString() for r in runs if r.getName().startswith("run=") and fs.exists(r.suffix("/_SUCCESS")))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and cuts its lineage by writing it to the checkpoint folder.
 

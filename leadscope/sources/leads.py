@@ -86,23 +86,6 @@ def conform_leads(df: DataFrame, provenance: bool = True, nan_to_null_scores: bo
     return df.select(*[_typed(df, f, nan_to_null_scores) for f in fields])
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads rows over the cluster's cores when the scan yields fewer splits than cores.
-
-    A small table stored as one Parquet row group is read by a single task, and every
-    row-wise step fused into that stage (enrichment, partial aggregation) would run there
-    too. Large inputs already have more splits than cores and are returned unchanged, so
-    they pay no extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the plan as it is.
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
 def read_lead_rows(spark: SparkSession, path: str, nan_to_null_scores: bool = True) -> DataFrame:
     """Reads landed lead rows (Parquet) and conforms them to the declared schema."""
-    return conform_leads(spread_small_input(spark.read.parquet(path)), nan_to_null_scores=nan_to_null_scores)
+    return conform_leads(spark.read.parquet(path), nan_to_null_scores=nan_to_null_scores)

@@ -23,9 +23,13 @@ from leadscope.operators.enrich import enrich_leads
 from leadscope.sources.leads import LEAD_ROW_SCHEMA, conform_leads
 
 
+# Files older than the newest seen file by more than this are still accepted.
+MAX_FILE_AGE = "36500d"
+
+
 def lead_row_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed lead rows arriving as Parquet files in ``source_dir``, conformed."""
-    reader = spark.readStream.schema(LEAD_ROW_SCHEMA)
+    reader = spark.readStream.schema(LEAD_ROW_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return conform_leads(reader.parquet(source_dir))

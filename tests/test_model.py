@@ -33,7 +33,7 @@ def test_held_out_quality_meets_bounds(spark, data_root, scratch):
     same_features = (
         fitted.transform(features)
         .withColumn("Score", F.col("probability").cast("string"))
-        .groupBy(*md.CATEGORICAL_FEATURES, md.TIME_FEATURE)
+        .groupBy(*md.CATEGORICAL_FEATURES)
         .agg(F.count_distinct("Score").alias("n"))
         .agg(F.max("n"))
         .collect()[0][0]

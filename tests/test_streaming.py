@@ -81,3 +81,16 @@ def test_inbox_folder_stream_reads_files(spark, scratch):
     rows = sw.streamed_rows(spark, landing).collect()
     assert [(r["SourceFile"], r["VendorLeadID"], r["SourceRow"]) for r in rows] == [("2024/x.xlsx", "VW9", 1)]
     assert wb.read_workbook_files(spark, inbox).collect()[0]["path"] == "2024/x.xlsx"
+
+
+def test_old_files_are_counted(spark, scratch):
+    source, out = os.path.join(scratch, "old-files"), os.path.join(scratch, "old-weekly")
+    rows = leads_df(spark, made_up_rows())
+    rows.coalesce(1).write.parquet(source)
+    (old,) = [f for f in os.listdir(source) if f.endswith(".parquet")]
+    month_ago = os.stat(f"{source}/{old}").st_mtime - 30 * 86400
+    os.utime(f"{source}/{old}", (month_ago, month_ago))
+    rows.coalesce(1).write.mode("append").parquet(source)
+    seen = sl.lead_row_stream(spark, source, 1).writeStream.format("parquet").option("checkpointLocation", f"{out}-state")
+    seen.trigger(availableNow=True).start(out).awaitTermination()
+    assert spark.read.parquet(out).count() == 2 * rows.count()

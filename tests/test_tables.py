@@ -30,7 +30,7 @@ def test_incremental_enrichment_equals_full_enrichment(spark, data_root, scratch
     target = os.path.join(scratch, "enriched")
     for cut in (cut1, cut2, cut2, times[-1], times[-1]):
         tb.append_new_file_versions(rows.where(F.col("FileModified") <= cut), target)
-    assert rows_of(spark.read.parquet(target)) == rows_of(enrich_leads(rows))
+    assert rows_of(tb.enriched_table(spark, target)) == rows_of(enrich_leads(rows))
 
 
 def test_latest_status_merges_in_batches_equal_one_merge(spark, data_root, scratch):
@@ -78,3 +78,17 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     )
     assert rows_of(back) == rows_of(expected)
     assert open(os.path.join(path, [f for f in os.listdir(path) if f.endswith(".csv")][0])).readline().startswith("SourceFile,SourceRow,")
+
+
+def test_runs_stopped_midway_are_made_good(spark, data_root, scratch):
+    rows = landed(spark, data_root)
+    enriched, latest = os.path.join(scratch, "stopped-enriched"), os.path.join(scratch, "stopped-latest")
+    # What a stopped run leaves behind: some of its rows, and no commit mark.
+    enrich_leads(rows.limit(5)).write.parquet(f"{enriched}/run=stopped")
+    rows.limit(5).write.parquet(f"{latest}/v=1")
+    for left in (f"{enriched}/run=stopped", f"{latest}/v=1"):
+        os.rename(f"{left}/_SUCCESS", f"{left}/_stopped")
+    tb.append_new_file_versions(rows, enriched)
+    tb.merge_latest_status(rows, latest)
+    assert rows_of(tb.enriched_table(spark, enriched)) == rows_of(enrich_leads(rows))
+    assert rows_of(tb.latest_status_table(spark, latest)) == rows_of(latest_lead_status(rows))
