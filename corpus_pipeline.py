@@ -8,6 +8,7 @@ stage's result to the cluster's shared folder and reads it back as the next one'
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +17,37 @@ from leadscope.llm import exact_dedup, packing, personal_data, quality_rules, si
 from leadscope.llm.tables import write_table
 
 
+#: Columns that the stages work on; all others pass through untouched, whatever their names.
+WORKED_ON = ("doc_id", "text", "lang", "source")
+
+
+def _on_documents(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Applies ``work`` to the columns in ``WORKED_ON`` and returns its rows with all columns of ``docs``."""
+    others = [c for c in docs.columns if c not in WORKED_ON]
+    held = F.struct(F.lit(0).alias("none"), *others).alias("others")
+    done = work(docs.select(*[c for c in docs.columns if c in WORKED_ON], held))
+    return done.select(*[F.col("others")[c].alias(c) if c in others else c for c in docs.columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules of their language and source."""
-    measured = write_table(quality_rules.measure_texts(docs), "measured")
-    return quality_rules.judge_texts(measured).where("kept").select(*docs.columns)
+    measured = lambda d: write_table(quality_rules.measure_texts(d), "measured")
+    return _on_documents(docs, lambda d: quality_rules.judge_texts(measured(d)).where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal text, keeps the one with the smallest id."""
-    return exact_dedup.mark_exact_copies(exact_dedup.with_text_digest(docs)).where("kept").select(*docs.columns)
+    return _on_documents(docs, lambda d: exact_dedup.mark_exact_copies(exact_dedup.with_text_digest(d)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies, keeps the document with the smallest id."""
-    return simhash.mark_near_copies(simhash.with_fingerprint(docs)).where("kept").select(*docs.columns)
+    return _on_documents(docs, lambda d: simhash.mark_near_copies(simhash.with_fingerprint(d)).where("kept"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind and brings the text lengths up to date."""
-    clean = personal_data.redact(personal_data.find_personal_data(docs))
+    clean = _on_documents(docs, lambda d: personal_data.redact(personal_data.find_personal_data(d)))
     lengths = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return clean.withColumns(lengths).select(*docs.columns)
 

@@ -32,7 +32,7 @@ CLASSES = 1 << 16
 SHARES = 8
 #: Weight of the class frequencies in a state's emissions, in words.
 EMISSION_PRIOR = 50.0
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 32_000_000
 #: Words worked on at once; for training, longer texts count as several.
 BATCH_WORDS = 500_000
 END = b""

@@ -47,7 +47,7 @@ SIDE = re.compile(
 #: Least share of a host's pages that have a template class.
 MIN_SHARE = 0.05
 
-PAGE = "tokens array<struct<token: string, n: int, chars: int>>, blocks array<struct<slot: string, side: boolean, text: string>>"
+PAGE = "tokens array<struct<token: string, n: int, chars: int>>, slots array<struct<slot: string, text: string>>"
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -55,21 +55,25 @@ def _label(tag: str, attributes: str) -> str:
     return re.sub(r"\d+", "0", ".".join([tag, *" ".join(names).split()])).replace("/", "")
 
 
-def read_page(page: str) -> tuple[Counter, Counter, list[tuple[str, bool, str]]]:
-    """Markup tokens with their counts, characters of text directly below each, and text blocks.
+def read_page(page: str) -> tuple[Counter, Counter, list[tuple[str, str]]]:
+    """Markup tokens with their counts, characters of text directly below each, and the text by slot.
 
-    A block has its innermost container's path and whether that lies in a part beside the article.
+    A slot is named by the path of its innermost container; its blocks are joined by spaces. Text
+    in parts beside the article is left out.
     """
-    tokens, chars, blocks = Counter(), Counter(), []
+    tokens, chars, slots = Counter(), Counter(), []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, beside the article
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text:
-            blocks.append((*stack[-1][1:], text))
-            chars[stack[-1][1]] += len(text)
+        _, path, side = stack[-1]
+        if text and not side:
+            if not slots or slots[-1][0] != path:
+                slots.append((path, []))
+            slots[-1][1].append(text)
+            chars[path] += len(text)
 
     at = 0
     for match in MARKUP.finditer(page):
@@ -96,21 +100,21 @@ def read_page(page: str) -> tuple[Counter, Counter, list[tuple[str, bool, str]]]
                     pass
     parts.append(page[at:])
     end_block()
-    return tokens, chars, blocks
+    return tokens, chars, [(path, " ".join(texts)) for path, texts in slots]
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, blocks = [], []
+        tokens, slots = [], []
         for page in batch.column("html").to_pylist():
             counts, chars, found = read_page(page)
             tokens.append([{"token": t, "n": n, "chars": chars[t]} for t, n in counts.items()])
-            blocks.append([{"slot": s, "side": x, "text": t} for s, x, t in found])
+            slots.append([{"slot": s, "text": t} for s, t in found])
         kinds = [
             pa.list_(pa.struct([("token", pa.string()), ("n", pa.int32()), ("chars", pa.int32())])),
-            pa.list_(pa.struct([("slot", pa.string()), ("side", pa.bool_()), ("text", pa.string())])),
+            pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())])),
         ]
-        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(tokens, kinds[0]), pa.array(blocks, kinds[1])], ["page", "tokens", "blocks"])
+        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(tokens, kinds[0]), pa.array(slots, kinds[1])], ["page", "tokens", "slots"])
 
 
 def template_classes(pages: DataFrame) -> DataFrame:
@@ -144,7 +148,7 @@ def _content_slots(pages: DataFrame) -> DataFrame:
         F.collect_set(F.when(label.rlike("(?i)" + MAIN.pattern), F.col("token"))).alias("named"),
         F.max_by("token", F.when(~side, F.struct("chars", "pages", "token"))).alias("fullest"),
     )
-    return slots.select("host", F.when(F.size("named") > 0, F.col("named")).otherwise(F.array("fullest")).alias("slots"))
+    return slots.select("host", F.when(F.size("named") > 0, F.col("named")).otherwise(F.array("fullest")).alias("content"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -160,9 +164,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     kept = [c for c in pages.columns if c.lower() != html_col.lower()]
     given = pages.select(F.struct(F.struct(*kept).alias("given"), host.alias("host"), F.monotonically_increasing_id().alias("row")).alias("page"), text_of(pages, html_col).alias("html"))
     page_type = given.schema["page"].dataType.simpleString()
-    read = write_table(given.mapInArrow(_read_pages, f"page {page_type}, {PAGE}").select("page.*", "tokens", "blocks"), "pages")
+    read = write_table(given.mapInArrow(_read_pages, f"page {page_type}, {PAGE}").select("page.*", "tokens", "slots"), "pages")
     joined = read.join(_content_slots(read), "host", "left")
-    in_slot = F.filter("blocks", lambda b: ~b["side"] & F.exists("slots", lambda slot: b["slot"].startswith(slot)))
-    beside = F.filter("blocks", lambda b: ~b["side"])
-    text = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), " ")
-    return joined.select(*[F.col("given")[c].alias(c) for c in kept], F.when(F.size(in_slot) > 0, text(in_slot)).otherwise(text(beside)).alias("text"))
+    in_slot = F.filter("slots", lambda found: F.exists("content", lambda path: found["slot"].startswith(path)))
+    text = lambda slots: F.array_join(F.transform(slots, lambda found: found["text"]), " ")
+    return joined.select(*[F.col("given")[c].alias(c) for c in kept], F.when(F.size(in_slot) > 0, text(in_slot)).otherwise(text(F.col("slots"))).alias("text"))

@@ -1,14 +1,15 @@
 """Fast encoding of whole texts with a Hugging Face tokenizer.
 
 Running text repeats its words, so the tokenizer runs once per distinct piece of text and the ids
-are looked up from then on. Texts are cut only before a space that follows a character other than
-white space. No token of the supported tokenizers spans such a point, so the ids are those of the
-whole text.
+are looked up from then on. Texts are cut only where no token of the supported tokenizers reaches
+across: before white space that follows another character, and between a letter and the comma or
+full stop behind it. So the ids are those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -23,6 +24,10 @@ CHUNK_BYTES = 2_000_000
 RUN = 256
 #: Marks the first piece of a text; no UTF-8 text contains this byte.
 START = b"\xff"
+#: Marks a piece that does not follow a space.
+JOINED = b"\xfe"
+#: Commas and full stops behind a letter, and line ends between visible characters.
+CUTS = re.compile(rb"(?<=[A-Za-z])[.,](?=[ \n])|(?<=[A-Za-z.,])\n(?=[A-Za-z])")
 
 
 class PieceEncoder:
@@ -54,10 +59,10 @@ class PieceEncoder:
         self.used = 0
 
     def _learn(self, pieces: list[bytes]) -> None:
-        """Encodes new pieces. One that ends in ``START`` begins its text; others follow a space."""
-        texts = [p[:-1].decode() if p.endswith(START) else " " + p.decode() for p in pieces]
+        """Encodes new pieces. Those without a mark follow a space."""
+        texts = [p[:-1].decode() if p.endswith(START) else p[1:].decode() if p.startswith(JOINED) else " " + p.decode() for p in pieces]
         ends_open = np.fromiter((t[-1:].isspace() for t in texts), bool, len(texts))
-        alone = ends_open | np.fromiter((t[:1] != " " or "\x01" in t for t in texts), bool, len(texts))
+        alone = ends_open | np.fromiter((t[:1] not in (" ", "\n") or "\x01" in t for t in texts), bool, len(texts))
         joined = np.flatnonzero(~alone)
         runs = [self.between.join([texts[i] for i in joined[k : k + RUN]]) for k in range(0, len(joined), RUN)]
         order = np.concatenate([joined, np.flatnonzero(alone)])
@@ -95,15 +100,18 @@ class PieceEncoder:
     def _pieces(self, text: str) -> list[bytes]:
         data = text.encode()
         if self.folds_case:
-            data = data.lower().replace(b"\n", b" ")
+            data = CUTS.sub(rb" \g<0>", data.lower().replace(b"\n", b" "))
+        else:
+            data = CUTS.sub(b" " + JOINED + rb"\g<0>", data)
         pieces = data.split(b" ")
         pieces[0] += START
         return pieces
 
-    def _joined(self, pieces: list[bytes]) -> list[bytes]:
-        """The pieces of one text, with those put together that white space ends."""
-        out = [pieces[0][:-1]]
-        for piece in pieces[1:]:
+    def _safe_pieces(self, text: str) -> list[bytes]:
+        """The pieces of a text with runs of white space, which stay with what stands before them."""
+        first, *rest = text.encode().split(b" ")
+        out = [first]
+        for piece in rest:
             if out[-1].decode()[-1:].isspace() or (not out[-1] and len(out) > 1):
                 out[-1] += b" " + piece
             else:
@@ -123,7 +131,7 @@ class PieceEncoder:
             open_[ends - 1] = False
             if open_.any():
                 for i in np.unique(np.searchsorted(ends, np.flatnonzero(open_), side="right")):
-                    split[i] = self._joined(split[i])
+                    split[i] = self._safe_pieces(texts[i])
                 at = self._lookup([p for pieces in split for p in pieces])
                 ends = np.cumsum([len(p) for p in split])
         sizes = self.sizes[at].astype(np.int64)

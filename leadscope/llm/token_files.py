@@ -156,7 +156,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 with store.open_input_file(name) as file:
                     yield from _documents(file, base)
 
-    return manifest.select("file", "path", "start").repartition("file").mapInArrow(
+    return manifest.select("file", "path", "start").repartitionById(max(1, manifest.count()), F.col("file").cast("int")).mapInArrow(
         read, "doc_id long, start long, n_tokens long, token_ids binary"
     )
 

@@ -191,5 +191,5 @@ def test_main_text_of_pages(spark):
 
 
 def test_unclosed_markup_and_scripts():
-    _, _, blocks = page_text.read_page("a<!-- b --><script>'<p>'</script>c<p>d<p title='>'>e<style>f")
-    assert [text for _, _, text in blocks] == ["ac", "d", "e"]
+    _, _, slots = page_text.read_page("a<!-- b --><script>'<p>'</script>c<p>d<p title='>'>e<style>f")
+    assert slots == [("", "ac d e")]

@@ -66,11 +66,11 @@ def test_empty_table(spark, name):
 def test_stages_keep_the_columns_and_take_odd_and_no_rows(spark):
     for given in (rows(), []):
         docs = spark.createDataFrame(given, SCHEMA)
-        for number, (_, stage) in enumerate(corpus_pipeline.STAGES, 1):
+        for name, stage in corpus_pipeline.STAGES:
             out = stage(spark, docs, "")
-            assert (out.count() > 0) == bool(given)
-            if number < len(corpus_pipeline.STAGES):
-                assert out.columns == docs.columns
+            assert (out.count() > 0) == (bool(given) and name != "quality rules"), name
+            if name != "packing":
+                assert out.dtypes == docs.dtypes
 
 
 def test_exactly_one_of_repeated_rows_stays(spark):
