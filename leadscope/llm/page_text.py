@@ -165,7 +165,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     given = pages.select(F.struct(F.struct(*kept).alias("given"), host.alias("host"), F.monotonically_increasing_id().alias("row")).alias("page"), text_of(pages, html_col).alias("html"))
     page_type = given.schema["page"].dataType.simpleString()
     read = write_table(given.mapInArrow(_read_pages, f"page {page_type}, {PAGE}").select("page.*", "tokens", "slots"), "pages")
-    joined = read.join(_content_slots(read), "host", "left")
+    # Written first, the table has a known size: Spark then sends a small one to the pages, not the pages to it.
+    joined = read.join(write_table(_content_slots(read), "content-slots"), "host", "left")
     in_slot = F.filter("slots", lambda found: F.exists("content", lambda path: found["slot"].startswith(path)))
     text = lambda slots: F.array_join(F.transform(slots, lambda found: found["text"]), " ")
     return joined.select(*[F.col("given")[c].alias(c) for c in kept], F.when(F.size(in_slot) > 0, text(in_slot)).otherwise(text(F.col("slots"))).alias("text"))
