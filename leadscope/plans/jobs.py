@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
+from leadscope.operators import actions as ac
 from leadscope.operators import enrich as en
+from leadscope.operators import history as hs
 from leadscope.operators import hygiene as hy
+from leadscope.operators import labels as lb
 from leadscope.operators import model as md
 from leadscope.operators import overview as ov
 from leadscope.operators import scenarios as sc
@@ -496,3 +499,43 @@ def segment_lift_significance(spark: SparkSession, tables_dir: str) -> DataFrame
 def partner_cost_per_good_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price paid per good lead, by partner."""
     return sg.partner_cost_per_good_lead(enriched_leads(spark, tables_dir))
+
+
+# Changes over time, recommendations and label spellings.
+
+
+def lead_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every lead's call-status periods and returns them, read back."""
+    path = new_output_dir(spark, "status-history")
+    hs.lead_status_history(lead_rows(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def weekly_quality_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly good rates as known at each month's start, against the final ones."""
+    return hs.weekly_quality_as_known(lead_rows(spark, tables_dir))
+
+
+def quality_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in the good rate, split into mix and rate effects."""
+    return hs.quality_change_drivers(enriched_leads(spark, tables_dir))
+
+
+def traffic_actions_by_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Widgets and states to focus on, keep or pause, per parameter set."""
+    return ac.traffic_actions_by_settings(enriched_leads(spark, tables_dir), report_settings(spark, tables_dir))
+
+
+def form_pages_ab_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-page against two-page forms at equal partner and state."""
+    return ac.form_pages_ab_test(enriched_leads(spark, tables_dir))
+
+
+def merge_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the label variants and the lead table with canonical labels; returns the variants."""
+    rows = landed_lead_rows(spark, tables_dir)
+    path = new_output_dir(spark, "label-variants")
+    lb.label_variants(rows).write.parquet(path)
+    variants = spark.read.parquet(path)
+    lb.with_canonical_labels(rows, variants).write.parquet(new_output_dir(spark, "canonical-leads"))
+    return variants

@@ -35,7 +35,7 @@ def test_lift_significance_matches_brute_force(spark):
         r = got[state]
         assert r["Rows"] == n1 and r["GoodLeads"] == g1
         assert r["ZScore"] == pytest.approx(z, rel=1e-12)
-        assert r["PValue"] == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), abs=2e-7)
+        assert r["PValue"] == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-11)
         assert r["Significant"] == (math.erfc(abs(z) / math.sqrt(2)) < 0.05)
 
 
