@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from leadscope.session import new_output_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: The folder of each table that write_table wrote in this process.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder under the shared folder and returns the written table.
@@ -18,16 +23,16 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
 
 
-def drop_table(df: DataFrame) -> None:
-    """Deletes the folder of a table that ``write_table`` wrote, once nothing reads it any more."""
-    spark = df.sparkSession
-    folders = {f.rpartition("/")[0] for f in df.inputFiles()}
-    for folder in folders:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+def drop_table(table: DataFrame) -> None:
+    """Deletes the folder that ``write_table`` made for ``table``, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_of(df: DataFrame, name: str) -> Column:
