@@ -58,8 +58,9 @@ def unpack_ids(data: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return np.packbits(wide).view(">u4").astype("<u4")
 
 
-def _encoder(tokenizer_path: str, end_id: int, bits: int):
+def _encoder(tokenizer_path: str, end_id: int, bits: int, cuts: np.ndarray):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The packed ids of each text, and the file whose range of ids, between ``cuts``, holds it."""
         encoder = piece_encoder(tokenizer_path)
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -68,8 +69,9 @@ def _encoder(tokenizer_path: str, end_id: int, bits: int):
                 ids = np.append(ids.astype(np.uint32), np.uint32(end_id))
                 sizes.append(len(ids))
                 blocks.append(pack_ids(ids, bits))
+            doc_ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("file"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(blocks, pa.binary())],
+                [pa.array(np.searchsorted(cuts, doc_ids).astype(np.int32)), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(blocks, pa.binary())],
                 ["file", "doc_id", "n_tokens", "block"],
             )
 
@@ -122,14 +124,11 @@ def write_token_files(
     bits = bits_for(max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1))
     ids = docs.select(docs[id_col].cast("long").alias("doc_id"))
     files = -(-ids.count() // FILE_DOCUMENTS) or 1
-    cuts = ids.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)] or [0.5], 10_000)).first()[0] or []
-    cuts = sorted(set(cuts))[: files - 1]
-    cut = F.lit(0)
-    file = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda x: x < F.col("doc_id"))) if cuts else cut
+    shares = [i / files for i in range(1, files)]
+    cuts = ids.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * files))).first()[0] if shares else None
+    cuts = np.unique(np.array(cuts or [], np.int64))
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), text_of(docs, text_col).alias("text"))
-    encoded = rows.withColumn("file", F.when(F.col("doc_id").isNull(), 0).otherwise(file).cast("int")).mapInArrow(
-        _encoder(tokenizer_path, end_id, bits), "file int, doc_id long, n_tokens long, block binary"
-    )
+    encoded = rows.mapInArrow(_encoder(tokenizer_path, end_id, bits, cuts), "file int, doc_id long, n_tokens long, block binary")
     written = (
         encoded.repartitionById(files, "file")
         .sortWithinPartitions("doc_id", "block")
