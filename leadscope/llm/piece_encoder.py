@@ -26,8 +26,9 @@ RUN = 256
 START = b"\xff"
 #: Marks a piece that does not follow a space.
 JOINED = b"\xfe"
-#: Commas and full stops behind a letter, and line ends between visible characters.
-CUTS = re.compile(rb"(?<=[A-Za-z])[.,](?=[ \n])|(?<=[A-Za-z.,])\n(?=[A-Za-z])")
+#: Commas and full stops behind a letter, and line ends between visible characters. The character
+#: itself comes first, so that the search skips all others quickly.
+CUTS = re.compile(rb"[.,\n](?:(?<=[A-Za-z][.,])(?=[ \n])|(?<=[A-Za-z.,]\n)(?=[A-Za-z]))")
 
 
 class PieceEncoder:
