@@ -19,7 +19,7 @@ from leadscope.functions.flags import (
     flag_closed,
     flag_good,
 )
-from leadscope.functions.rates import fixed2, grouped_int, long_date, rate_percent, round2, shorten_label
+from leadscope.functions.rates import fixed, fixed2, grouped_int, label_end, long_date, rate_percent, round2, shorten_label
 from leadscope.functions.stats import correlation_p_value, pearson_r, trend_aggregates, trend_verdict_columns
 from leadscope.functions.widget import widget_ad_design, widget_ad_size, widget_clean, widget_form_pages
 
@@ -35,6 +35,7 @@ __all__ = [
     "debt_bracket",
     "debt_numeric",
     "fill_status",
+    "fixed",
     "fixed2",
     "flag_bad",
     "flag_branded",
@@ -42,6 +43,7 @@ __all__ = [
     "flag_closed",
     "flag_good",
     "grouped_int",
+    "label_end",
     "long_date",
     "pearson_r",
     "rate_percent",

@@ -26,9 +26,14 @@ def round2(x: Column) -> Column:
     return fixed2(x).cast("double")
 
 
+def fixed(x: Column, places: int) -> Column:
+    """Text with exactly ``places`` decimals, halves to even, no thousands separators."""
+    return F.regexp_replace(F.format_number(x, places), ",", "")
+
+
 def fixed2(x: Column) -> Column:
-    """Text with exactly 2 decimals, halves to even, no thousands separators."""
-    return F.regexp_replace(F.format_number(x, 2), ",", "")
+    """Text with exactly 2 decimals; see :func:`fixed`."""
+    return fixed(x, 2)
 
 
 def grouped_int(x: Column) -> Column:
@@ -44,3 +49,8 @@ def long_date(ts: Column) -> Column:
 def shorten_label(text: Column, width: int = 30) -> Column:
     """First ``width`` characters followed by ``...``, which is always added."""
     return F.concat(F.substring(text, 1, width), F.lit("..."))
+
+
+def label_end(text: Column, width: int = 30) -> Column:
+    """Last ``width`` characters, or the whole text if it is shorter."""
+    return F.right(text, F.lit(width))

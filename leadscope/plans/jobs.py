@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadscope import functions as lf
 from leadscope.operators import actions as ac
+from leadscope.operators import display as dp
 from leadscope.operators import enrich as en
 from leadscope.operators import history as hs
 from leadscope.operators import hygiene as hy
@@ -144,6 +145,11 @@ def overview_display_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ov.overview_display_text(enriched_leads(spark, tables_dir))
 
 
+def report_display_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, weekly, above-target, scenario and chart-label figures as display strings."""
+    return dp.report_display_text(enriched_leads(spark, tables_dir))
+
+
 # Segments and drivers.
 
 

@@ -15,6 +15,7 @@ from leadscope.operators.trends import weekly_quality_stats
 from leadscope.sources import workbooks as wb
 from leadscope.sources.leads import LEAD_COLUMNS
 from leadscope.streaming import leads as sl
+from leadscope.streaming import score_gate as gate
 from leadscope.streaming import workbooks as sw
 
 
@@ -94,3 +95,18 @@ def test_old_files_are_counted(spark, scratch):
     seen = sl.lead_row_stream(spark, source, 1).writeStream.format("parquet").option("checkpointLocation", f"{out}-state")
     seen.trigger(availableNow=True).start(out).awaitTermination()
     assert spark.read.parquet(out).count() == 2 * rows.count()
+
+
+def test_score_gate_decides_each_sheet_row_once(spark, scratch):
+    source, out, state = (os.path.join(scratch, x) for x in ("gate-in", "gate-out", "gate-state"))
+    scores = [(4.0, None), (1.0, 5.0), (3.9, 3.9), (None, 2.0), (None, None), (float("nan"), None)]
+    rows = leads_df(spark, [lead(i, AddressScore=a, PhoneScore=p) for i, (a, p) in enumerate(scores)])
+    # The second stage brings a row that is new and copies of all others, after a restart.
+    for part in (rows.where("SourceRow != 1"), rows):
+        part.write.mode("append").parquet(source)
+        gate.start_score_gate(sl.lead_row_stream(spark, source), out, state).awaitTermination()
+    accepted = sorted(tuple(r)[1:2] + tuple(r)[4:] for r in gate.gated_leads(spark, out, "accepted").collect())
+    aside = {r["SourceRow"]: (r["AddressScore"], r["Decision"]) for r in gate.gated_leads(spark, out, "set_aside").collect()}
+    assert accepted == [(0, 4.0, None, "accept"), (1, 1.0, 5.0, "accept")]
+    assert aside == {2: (3.9, "low_score"), 3: (None, "low_score"), 4: (None, "no_score"), 5: (None, "no_score")}
+    assert gate.gated_leads(spark, os.path.join(scratch, "none"), "accepted").count() == 0
