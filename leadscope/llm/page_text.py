@@ -1,11 +1,11 @@
-"""Main text of web pages, from the template that the pages of a host share.
+"""Main text of web pages: what the template that the pages of a host share does not explain.
 
-Each page is read into markup tokens (containers, named by their path, class and id) and blocks of
-text. Tokens with the same occurrence vector, that is, with the same counts on the same pages of a
-host, form an equivalence class. The class that most pages have exactly once is the frame of the
-template; classes below one of its containers are nested in that slot. Of the frame's slots, those
-that hold the article are extracted: named as such or, failing that, holding most of the text.
-Menus, notices and the like inside a slot are left out by their own names.
+Each page is read into elements (named by their path, class and id) and the texts directly in them.
+Elements, texts and words with the same occurrence vector, that is, with the same counts on the
+same pages of a host, form an equivalence class. A class that holds an element is a part of the
+template, nested in the classes of the elements around it, and the texts and words in it are the
+template's own: notices, adverts and labels that come with the element. All other text is kept, in
+page order, less the menus, comments and the like that are left out by their names.
 
 Occurrence vectors are compared by two hash sums, which add up in any order over any number of
 pages, so a host with a third of all pages is never gathered in one place.
@@ -19,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.llm.tables import text_of, without, write_table
@@ -35,7 +35,13 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 CONTAINERS = frozenset("html body main article section div nav header footer aside form table center dialog menu".split())
-BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr td th thead tbody tfoot caption pre blockquote figure figcaption address br hr details summary fieldset legend option".split())
+BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr td th thead tbody tfoot caption pre blockquote figure figcaption address details summary fieldset legend option".split())
+BREAKS = frozenset(["br", "hr"])
+#: Elements without an end tag that end where one of these begins; a paragraph ends at any block.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+    **dict.fromkeys(["thead", "tbody", "tfoot"], {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}),
+}
 MAIN = re.compile(r"^(?:article|main)\b|[. ](?:article|main|content|post|entry|story)(?:[-_. ]|$)", re.I)
 SIDE = re.compile(
     r"^(?:nav|header|footer|aside|form|dialog|menu)\b"
@@ -46,8 +52,11 @@ SIDE = re.compile(
 
 #: Least share of a host's pages that have a template class.
 MIN_SHARE = 0.05
+#: Words, and texts that are not all that their element holds, count as template from this many
+#: pages on: on fewer, common words of different articles have equal counts by chance.
+WORD_PAGES = 5
 
-PAGE = "tokens array<struct<token: string, n: int, chars: int>>, slots array<struct<slot: string, text: string>>"
+PAGE = "tokens array<struct<token: string, n: int>>, blocks array<struct<path: string, main: boolean, text: string, n: int>>"
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -55,25 +64,26 @@ def _label(tag: str, attributes: str) -> str:
     return re.sub(r"\d+", "0", ".".join([tag, *" ".join(names).split()])).replace("/", "")
 
 
-def read_page(page: str) -> tuple[Counter, Counter, list[tuple[str, str]]]:
-    """Markup tokens with their counts, characters of text directly below each, and the text by slot.
+def read_page(page: str) -> tuple[Counter, list[tuple[str, bool, str]], list[tuple[str, str]]]:
+    """Elements with their counts, the texts directly in them, and the same text by slot.
 
-    A slot is named by the path of its innermost container; its blocks are joined by spaces. Text
-    in parts beside the article is left out.
+    A text has the path of its element and whether that lies in one named as the article. A slot is
+    named by the path of its innermost container; its texts are joined by spaces. Text in parts
+    beside the article is left out.
     """
-    tokens, chars, slots = Counter(), Counter(), []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, beside the article
+    tokens, blocks, slots = Counter(), [], []
+    stack: list[tuple[str, str, str, bool, bool]] = [("", "", "", False, False)]  # tag, path, slot, beside the article, in it
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        _, path, side = stack[-1]
+        _, path, slot, side, main = stack[-1]
         if text and not side:
-            if not slots or slots[-1][0] != path:
-                slots.append((path, []))
+            blocks.append((path, main, text))
+            if not slots or slots[-1][0] != slot:
+                slots.append((slot, []))
             slots[-1][1].append(text)
-            chars[path] += len(text)
 
     at = 0
     for match in MARKUP.finditer(page):
@@ -84,89 +94,113 @@ def read_page(page: str) -> tuple[Counter, Counter, list[tuple[str, str]]]:
         if not tag:
             continue
         tag = tag.lower()
-        if tag in BLOCKS:
-            end_block()
-            if not match[2]:
-                tokens[f"{stack[-1][1]}/{tag}"] += 1
-        elif tag in CONTAINERS:
+        if tag in BREAKS:
+            parts.append(" ")
+        elif tag in BLOCKS or tag in CONTAINERS:
             end_block()
             if not match[2]:
+                while stack[-1][0] == "p" or stack[-1][0] in ENDED_BY.get(tag, ()):
+                    stack.pop()
                 label = _label(tag, match[4])
-                side = bool(SIDE.search(label)) or stack[-1][2] and not MAIN.search(label)
-                stack.append((tag, f"{stack[-1][1]}/{label}", side))
-                tokens[stack[-1][1]] += 1
+                _, path, slot, side, main = stack[-1]
+                path, named = f"{path}/{label}", bool(MAIN.search(label))
+                stack.append((tag, path, path if tag in CONTAINERS else slot, bool(SIDE.search(label)) or side and not named, main or named))
+                tokens[path] += 1
             elif any(tag == open_[0] for open_ in stack):
                 while stack.pop()[0] != tag:
                     pass
     parts.append(page[at:])
     end_block()
-    return tokens, chars, [(path, " ".join(texts)) for path, texts in slots]
+    return tokens, blocks, [(slot, " ".join(texts)) for slot, texts in slots]
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, slots = [], []
+        tokens, blocks = [], []
         for page in batch.column("html").to_pylist():
-            counts, chars, found = read_page(page)
-            tokens.append([{"token": t, "n": n, "chars": chars[t]} for t, n in counts.items()])
-            slots.append([{"slot": s, "text": t} for s, t in found])
+            counts, found, _ = read_page(page)
+            tokens.append([{"token": t, "n": n} for t, n in counts.items()])
+            same = Counter(found)  # each text has its count where it stands first
+            blocks.append([{"path": b[0], "main": b[1], "text": b[2], "n": same.pop(b, 0)} for b in found])
         kinds = [
-            pa.list_(pa.struct([("token", pa.string()), ("n", pa.int32()), ("chars", pa.int32())])),
-            pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())])),
+            pa.list_(pa.struct([("token", pa.string()), ("n", pa.int32())])),
+            pa.list_(pa.struct([("path", pa.string()), ("main", pa.bool_()), ("text", pa.string()), ("n", pa.int32())])),
         ]
-        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(tokens, kinds[0]), pa.array(slots, kinds[1])], ["page", "tokens", "slots"])
+        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(tokens, kinds[0]), pa.array(blocks, kinds[1])], ["page", "tokens", "blocks"])
 
 
-def template_classes(pages: DataFrame) -> DataFrame:
-    """Equivalence classes of the markup tokens of each host: host, pages, once, tokens, chars.
+def _text_id(block: Column) -> Column:
+    return F.xxhash64(block["path"], block["text"])
 
-    ``pages``: on how many pages the class occurs; ``once``: whether exactly once on each.
-    """
+
+def _word_ids(block: Column) -> Column:
+    return F.transform(F.split(block["text"], " "), lambda word: F.xxhash64(word, block["path"]))
+
+
+def _vectors(found: DataFrame, *key: str) -> DataFrame:
+    """Occurrence vectors of the tokens ``key`` of each host, as two hash sums, with the number of rows."""
     page_hash = lambda seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 31))
-    tokens = pages.select("host", "row", F.inline("tokens"))
-    vectors = tokens.groupBy("host", "token").agg(
-        F.sum(F.col("n") * page_hash(1)).alias("sum_1"),
-        F.sum(F.col("n") * page_hash(2)).alias("sum_2"),
-        F.count("*").alias("pages"),
-        (F.max("n") == 1).alias("once"),
-        F.sum("chars").alias("chars"),
-    )
-    return vectors.groupBy("host", "sum_1", "sum_2", "pages", "once").agg(F.collect_list(F.struct("token", "chars")).alias("tokens"))
+    return found.groupBy("host", *key).agg(F.sum(F.col("n") * page_hash(1)).alias("sum_1"), F.sum(F.col("n") * page_hash(2)).alias("sum_2"), F.count("*").alias("found"))
 
 
-def _content_slots(pages: DataFrame) -> DataFrame:
-    """Per host, the paths of the template slots that hold the article.
+def template_texts(pages: DataFrame) -> DataFrame:
+    """Per host: its number of pages, and the ids of the texts and of the words of its template.
 
-    Only classes on ``MIN_SHARE`` of a host's pages are template, so their number is bounded by the
-    containers of a page, not by the number of pages.
+    These have the occurrence vector of an element on ``MIN_SHARE`` of the host's pages and on two
+    at least. A text on more than half of ``WORD_PAGES`` or more pages is template too, so that a
+    few broken pages do not hide it. The lists are bounded by the text of a page, not by the
+    number of pages.
     """
-    label = F.element_at(F.split("token", "/"), -1)
-    side = F.exists(F.split("token", "/"), lambda x: x.rlike("(?i)" + SIDE.pattern))
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    frame = template_classes(pages).where("once").join(hosts, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
-    slots = frame.select("host", "pages", F.inline("tokens")).groupBy("host").agg(
-        F.collect_set(F.when(label.rlike("(?i)" + MAIN.pattern), F.col("token"))).alias("named"),
-        F.max_by("token", F.when(~side, F.struct("chars", "pages", "token"))).alias("fullest"),
+    hosts = write_table(pages.groupBy("host").agg(F.count("*").alias("all_pages")), "hosts")
+    elements = _vectors(pages.select("host", "row", F.inline("tokens")), "token").join(hosts, "host")
+    elements = elements.where((F.col("found") >= 2) & (F.col("found") >= MIN_SHARE * F.col("all_pages")))
+    classes = write_table(elements.groupBy("host", "sum_1", "sum_2").agg(F.max("found").alias("pages"), F.collect_list("token").alias("tokens")), "template-classes")
+    blocks = pages.select("host", "row", F.explode("blocks").alias("block"))
+    counted = blocks.where("block.n > 0").select("host", "row", "block.n", "block.path", _text_id(F.col("block")).alias("id"))
+    texts = _vectors(counted, "path", "id").where("found > 1").join(hosts, "host").join(classes, ["host", "sum_1", "sum_2"], "left")
+    common = (F.col("found") >= WORD_PAGES) & (2 * F.col("found") > F.col("all_pages"))
+    texts = texts.where((F.col("pages") >= WORD_PAGES) | F.array_contains("tokens", F.col("path")) | common).select("host", F.col("id").alias("text"), F.lit(None).cast("long").alias("word"))
+    words = _vectors(blocks.select("host", "row", F.lit(1).alias("n"), F.explode(_word_ids(F.col("block"))).alias("id")), "id").where(F.col("found") >= WORD_PAGES)
+    words = words.join(classes.where(F.col("pages") >= WORD_PAGES), ["host", "sum_1", "sum_2"], "left_semi").select("host", F.lit(None).cast("long").alias("text"), F.col("id").alias("word"))
+    own = texts.unionByName(words).groupBy("host").agg(F.collect_list("text").alias("texts"), F.collect_list("word").alias("words"))
+    return hosts.join(own, "host", "left")
+
+
+def _main_blocks(blocks: Column) -> Column:
+    """The blocks that are left without the template's own text.
+
+    A page that has nothing else, or on a host of few pages little else, is a copy of another page
+    and keeps all. The only page of a host has nothing to be compared with: there, the parts named
+    as the article are taken if they hold most of the text.
+    """
+    chars = lambda found: F.aggregate(found, F.lit(0), lambda n, x: n + F.length(x["text"]))
+    own = lambda x: F.array_contains("texts", _text_id(x)) | (
+        F.when(F.size("words") > 0, 2 * F.size(F.array_intersect(_word_ids(x), "words")) > F.size(F.array_distinct(_word_ids(x)))).otherwise(False)
+    )
+    left = F.filter(blocks, lambda x: ~F.coalesce(own(x), F.lit(False)))
+    named = F.filter(blocks, lambda x: x["main"])
+    few = (F.col("all_pages") < WORD_PAGES) & (2 * chars(left) < chars(blocks))
+    return (
+        F.when(F.col("all_pages") == 1, F.when(2 * chars(named) >= chars(blocks), named).otherwise(blocks))
+        .when(F.col("texts").isNull() | few, blocks)
+        .otherwise(F.transform(F.array(left), lambda x: F.when(F.size(x) > 0, x).otherwise(blocks))[0])
     )
-    return slots.select("host", F.when(F.size("named") > 0, F.col("named")).otherwise(F.array("fullest")).alias("content"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """All rows of ``pages`` without the markup, with ``text``: the article, its blocks joined by spaces.
 
-    White space within a block is one space; character references are decoded. A page without the
-    slots of its host's template gives all text that is not in a part beside the article. Null
-    markup counts as empty and gives an empty text; pages without a URL form one host. An input
-    column named ``text`` is replaced.
+    White space within a block is one space; character references are decoded. Null markup
+    counts as empty and gives an empty text; pages without a URL form one host. An input column
+    named ``text`` is replaced.
     """
     pages = without(pages, "text")
     host = F.lower(F.regexp_extract(text_of(pages, url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     kept = [c for c in pages.columns if c.lower() != html_col.lower()]
     given = pages.select(F.struct(F.struct(*kept).alias("given"), host.alias("host"), F.monotonically_increasing_id().alias("row")).alias("page"), text_of(pages, html_col).alias("html"))
     page_type = given.schema["page"].dataType.simpleString()
-    read = write_table(given.mapInArrow(_read_pages, f"page {page_type}, {PAGE}").select("page.*", "tokens", "slots"), "pages")
+    read = write_table(given.mapInArrow(_read_pages, f"page {page_type}, {PAGE}").select("page.*", "tokens", "blocks"), "pages")
     # Written first, the table has a known size: Spark then sends a small one to the pages, not the pages to it.
-    joined = read.join(write_table(_content_slots(read), "content-slots"), "host", "left")
-    in_slot = F.filter("slots", lambda found: F.exists("content", lambda path: found["slot"].startswith(path)))
-    text = lambda slots: F.array_join(F.transform(slots, lambda found: found["text"]), " ")
-    return joined.select(*[F.col("given")[c].alias(c) for c in kept], F.when(F.size(in_slot) > 0, text(in_slot)).otherwise(text(F.col("slots"))).alias("text"))
+    joined = read.join(write_table(template_texts(read), "template-texts"), "host", "left")
+    text = F.array_join(F.transform(_main_blocks(F.col("blocks")), lambda x: x["text"]), " ")
+    return joined.select(*[F.col("given")[c].alias(c) for c in kept], text.alias("text"))

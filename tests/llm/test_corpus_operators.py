@@ -190,6 +190,15 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in found} == {**{i: f"Title {i} Fish & chips{i} now" for i in range(4)}, 9: ""}
 
 
+def test_texts_on_every_page_are_template(spark):
+    # Pages made up for the test.
+    words = lambda i, k: " ".join(f"w{i}x{j}" for j in range(k))
+    page = '<html><body><div><p>{0}<ol class="comments"><li>No<li>Nor this</ol><p>Support our work today</p><p>{1}</div><div>Shown to reader {2} of this site</div>'
+    pages = [(i, f"http://a.example.com/{i}", page.format(words(i, 9), words(-i, 5), f"r{i}")) for i in range(8)]
+    found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{words(i, 9)} {words(-i, 5)}" for i in range(8)}
+
+
 def test_unclosed_markup_and_scripts():
     _, _, slots = page_text.read_page("a<!-- b --><script>'<p>'</script>c<p>d<p title='>'>e<style>f")
     assert slots == [("", "ac d e")]
