@@ -199,6 +199,14 @@ def test_texts_on_every_page_are_template(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"{words(i, 9)} {words(-i, 5)}" for i in range(8)}
 
 
+def test_every_part_of_the_article_stays(spark):
+    # Pages made up for the test.
+    page = '<body><div class="byline">By {0}</div><section id="background">Old {0}</section><section id="results">New {0} and more</section><div class="par">One {0}</div><div class="par">Two {0}</div><div class="story-links">See {0}</div>'
+    pages = [(i, f"http://a.example.com/{i}", page.format(f"n{i}")) for i in range(3)]
+    found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: "By {0} Old {0} New {0} and more One {0} Two {0} See {0}".format(f"n{i}") for i in range(3)}
+
+
 def test_unclosed_markup_and_scripts():
     _, _, slots = page_text.read_page("a<!-- b --><script>'<p>'</script>c<p>d<p title='>'>e<style>f")
     assert slots == [("", "ac d e")]
