@@ -2,8 +2,9 @@
 
 A text is cut into units: lines, and sentences within them. Units are compared in lower case with
 single spaces, by 128-bit digest. Of all units with one digest the earliest stays, by document id
-and place; the rest are cut out. Units of a few words are left alone, as they recur by chance. The
-cut parts keep their offsets in the original text.
+and place; the rest are cut out. Sentences of a few words recur by chance, so they are cut only as
+part of a repeated line or between the same neighbours as before. The cut parts keep their offsets
+in the original text.
 """
 
 from __future__ import annotations
@@ -20,21 +21,62 @@ from pyspark.sql import functions as F
 from leadscope.llm.tables import without, write_table
 
 MIN_WORDS = 6
-#: Where a unit ends: a line end, or closing punctuation before white space.
-UNIT_END = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
+#: Where a unit ends: a line end, or closing punctuation, before white space unless it is full-width.
+UNIT_END = re.compile(r"\s*\n\s*|(?<=[.!?])\s+|(?<=[。！？｡])(?![。！？｡」』”’）])\s*|(?<=[。！？｡][」』”’）])\s*")
+#: Letters of scripts without spaces between words, by the letters that count as a word.
+UNSPACED = {2: re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"), 4: re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")}
 NO_ID = np.iinfo(np.int64).max
 
 
+def _count_words(words: list[str]) -> int:
+    text = "".join(words)
+    return len(words) if text.isascii() else max(len(words), sum(len(letters.findall(text)) // n for n, letters in UNSPACED.items()))
+
+
 def units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of each unit of ``min_words`` words or more."""
+    """Start, end and digest of each unit; of two that overlap, one holds the other.
+
+    These are the sentences of ``min_words`` words or more; the lines of that length that begin or
+    end with a shorter sentence; and what each line has of a run of shorter sentences, with a digest
+    of the whole run and the long sentences, or ends of the text, around it.
+    """
     from xxhash import xxh128_digest
 
+    digest = lambda words: xxh128_digest(" ".join(words).encode())
+    before, run = b"", []  # the last long sentence; start, end and words of the short ones since, by line
+    line, line_start, line_words, first_short, last_short = 0, 0, [], False, False
+
+    def end_run(after: bytes) -> Iterator[tuple[int, int, bytes]]:
+        words = [w for part in run for w in part[3]]
+        if run and (before or after or _count_words(words) >= min_words):
+            whole = before + b"<" + digest(words) + b">" + after
+            for i, (_, start, end, _) in enumerate(run):
+                yield start, end, xxh128_digest(whole + str(i).encode())
+        run.clear()
+
     start = 0
-    for end, after in [*((m.start(), m.end()) for m in UNIT_END.finditer(text)), (len(text), len(text))]:
+    for end, after, ends_line in [*((m.start(), m.end(), "\n" in m[0]) for m in UNIT_END.finditer(text)), (len(text), len(text), True)]:
         words = text[start:end].lower().split()
-        if len(words) >= min_words:
-            yield start, end, xxh128_digest(" ".join(words).encode())
+        short = bool(words) and _count_words(words) < min_words
+        if words:
+            first_short, last_short = first_short if line_words else short, short
+            line_words += words
+        if short:
+            if run and run[-1][0] == line:
+                run[-1] = (line, run[-1][1], end, run[-1][3] + words)
+            else:
+                run.append((line, start, end, words))
+        elif words:
+            found = digest(words)
+            yield from end_run(found)
+            yield start, end, found
+            before = found
+        if ends_line:
+            if (first_short or last_short) and _count_words(line_words) >= min_words:
+                yield line_start, end, digest(line_words)
+            line, line_start, line_words, first_short, last_short = line + 1, after, [], False, False
         start = after
+    yield from end_run(b"")
 
 
 def _unit_rows(min_words: int):
@@ -57,6 +99,16 @@ def _unit_rows(min_words: int):
     return rows
 
 
+def outermost(starts: list[int], ends: list[int]) -> list[int]:
+    """Places of the spans that no other holds, in order of the text."""
+    kept, at = [], -1
+    for i in sorted(range(len(starts)), key=lambda i: (starts[i], -ends[i])):
+        if ends[i] > at:
+            kept.append(i)
+            at = ends[i]
+    return kept
+
+
 def without_spans(text: str, starts: list[int], ends: list[int]) -> str:
     """The text without the given spans and the white space behind each."""
     parts, at = [], 0
@@ -72,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """All rows and columns of ``docs``, the text without repeated units, with ``removed``.
 
     ``removed`` lists the cut units in order: start and end in the original text (code points, end
-    exclusive) and keep_id, the document that keeps the unit. It is empty where nothing was cut,
+    exclusive) and keep_id, the first document that has the unit. It is empty where nothing was cut,
     and such texts stay as they are, null included. A null id ranks after all others; rows with
     the same id rank in the order in which they were read. An input column named ``removed`` is
     replaced. An empty table gives an empty result.
@@ -91,13 +143,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", F.nullif(F.col("first")["id"], F.lit(int(NO_ID))).alias("keep_id")))).alias("removed"))
     )
 
-    @F.pandas_udf("string")
-    def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None or not len(s) else without_spans(t, list(s), list(e)) for t, s, e in zip(texts, starts, ends)], dtype=object)
+    @F.pandas_udf("text string, kept array<int>")
+    def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        short, kept = [], []
+        for text, start, end in zip(texts, starts, ends):
+            places = [] if start is None else outermost(list(start), list(end))
+            short.append(without_spans(text, [start[i] for i in places], [end[i] for i in places]) if places else text)
+            kept.append(places)
+        return pd.DataFrame({"text": pd.Series(short, dtype=object), "kept": pd.Series(kept, dtype=object)})
 
     spans = F.col("removed")
-    short = shortened(F.col("doc")[text_col], spans["start"], spans["end"])
-    return held.join(cut, "row", "left").select(
-        *[(short if c.lower() == text_col.lower() else F.col("doc")[c]).alias(c) for c in docs.columns],
-        F.coalesce(spans, F.array().cast("array<struct<start: int, end: int, keep_id: bigint>>")).alias("removed"),
+    joined = held.join(cut, "row", "left").select("doc", "removed", shortened(F.col("doc")[text_col], spans["start"], spans["end"]).alias("short"))
+    return joined.select(
+        *[(F.col("short")["text"] if c.lower() == text_col.lower() else F.col("doc")[c]).alias(c) for c in docs.columns],
+        F.coalesce(F.transform(F.col("short")["kept"], lambda i: F.get(spans, i)), F.array()).cast("array<struct<start: int, end: int, keep_id: bigint>>").alias("removed"),
     )

@@ -183,6 +183,21 @@ def test_the_earliest_passage_stays(spark):
     assert found[2]["text"] == docs[2][1] and found[2]["removed"] == []
 
 
+def test_repeated_passages_with_short_sentences_go_whole(spark):
+    # Texts made up for the test.
+    line = "Call now. It is free. Do not wait. Offer ends soon."
+    long = ["The first long sentence has quite enough words.", "The second long sentence has enough words too."]
+    docs = [
+        (1, f"{line}\n{long[0]} Yes. {long[1]}\n今天天气很好我们一起去公园散步吧。我喜欢。"),
+        (2, f"Own start.\n{line}\nOwn words. {long[0]} Yes. {long[1]} Own end."),
+        (3, f"{long[0]} No. {long[1]}"),
+        (4, "明天见。今天天气很好我们一起去公园散步吧。再见。"),
+    ]
+    found = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [found[i]["text"] for i in (1, 2, 3, 4)] == [docs[0][1], "Own start.\nOwn words. Own end.", "No. ", "明天见。再见。"]
+    assert [docs[1][1][s["start"] : s["end"]] for s in found[2]["removed"]] == [line, long[0], "Yes.", long[1]]
+
+
 def test_main_text_of_pages(spark):
     page = '<html><body><nav><a>Menu</a></nav><div class="{0}"><h2>Title {1}</h2><p>Fish &amp; <b>ch</b>ips{1}<br>now<div class="comments">No!</div></div><div>x</div><footer>End</footer>'
     pages = [(i, f"http://{name}.example.com/{i}", page.format(name, i)) for i, name in enumerate(["content", "story", "body-1", "body-1"])] + [(9, None, None)]
