@@ -2,8 +2,8 @@
 
 A table of prose and a table of source code need different limits, so none is fixed. Each measure
 of a text (symbols per word, word length, share of repeated lines and words) is summarised per
-language and source in a quantile sketch. Sketches of small sources are backed by the merged
-sketch of their language. A text fails when a measure lies far outside the middle half of its
+language and source in a quantile sketch. The quartiles of a source are blended with those of
+its language, which count less the more texts the source has. A text fails when a measure lies far outside the middle half of its
 group. Everything here is built-in DataFrame functions.
 """
 
@@ -23,8 +23,8 @@ MAX_REPEAT_PERCENT = 50
 MEASURES = {"symbols_per_word": 0.05, "word_length": 0.6, "repeated_lines": 0.15, "repeated_words": 0.15}
 #: How many spreads beyond the quartiles a measure may lie.
 FENCE = 3.0
-#: Groups with fewer texts than this use their language's thresholds.
-MIN_GROUP = 100
+#: The quartiles of a language count as much as those of a source with this many texts.
+LANGUAGE_TEXTS = 10
 SKETCH_SIZE = 1024
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -114,10 +114,11 @@ def adaptive_thresholds(measured: DataFrame, lang_col: str = "lang", source_col:
     by_source = write_table(by_source, "quality-sketches")
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(k, F.lit(SKETCH_SIZE)).alias(f"{k}_all") for k in MEASURES])
     both = by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
+    weight = F.col("texts") / (F.col("texts") + LANGUAGE_TEXTS)
     limits = []
     for name, least in MEASURES.items():
-        sketch = F.when(F.col("texts") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own, shared = ([F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)] for sketch in (name, f"{name}_all"))
+        low, high = (weight * a + (1 - weight) * b for a, b in zip(own, shared))
         spread = FENCE * F.greatest(high - low, F.lit(least))
         limits += [(low - spread).alias(f"{name}_min"), (high + spread).alias(f"{name}_max")]
     return both.select(F.col("s.lang").alias("lang"), F.col("s.source").alias("source"), *limits)

@@ -82,6 +82,14 @@ def test_thresholds_follow_the_source(spark):
     assert [(r["source"], r["n_symbols"] > 0) for r in rejected] == [("prose", True)]
 
 
+def test_small_sources_keep_their_own_kind_of_text(spark):
+    words = ["".join(w) for w in itertools.product("abcdefgh", repeat=4)]
+    text = lambda i, mark: " ".join(w + mark * (n % 2) for n, w in enumerate(words[i : i + 80]))
+    rows = [("en", "prose", text(i, "")) for i in range(400)] + [("en", "code", text(i, "$")) for i in range(60)] + [("en", "odd", text(0, "$$$$"))]
+    measured = write_table(quality_rules.measure_texts(spark.createDataFrame(rows, "lang string, source string, text string")), "measured")
+    assert [r["source"] for r in quality_rules.judge_texts(measured).where("NOT kept").collect()] == ["odd"]
+
+
 def test_personal_data_by_hand(spark):
     # Addresses and numbers made up for the test; the last card and the second account fail their checksums.
     text = "😀 a@b.co 300.1.1.1 10.0.0.1 +1 (555) 010-9999 GB82WEST12345698765432 GB82WEST12345698765433 x 4111 1111 1111 1111 a4111111111111112"
