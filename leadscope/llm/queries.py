@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from leadscope.llm import (
     byte_pairs,
     exact_dedup,
+    license_scan,
     markov_scoring,
     packing,
     page_text,
     personal_data,
     quality_rules,
+    ranked_search,
     repeated_passages,
     simhash,
+    spelling,
     token_files,
 )
 from leadscope.llm.tables import write_table
@@ -107,3 +110,34 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return page_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, to find what a benchmark shares with the corpus."""
+    index = ranked_search.index_documents(_table(spark, tables_dir, "documents"))
+    found = ranked_search.search(index, _table(spark, tables_dir, "benchmark"), "item_id", top=50)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("document").alias("doc_id"), "score")
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of the documents with the more frequent word they are most likely a misspelling of."""
+    return spelling.spelling_variants(write_table(spelling.count_words(docs), "words"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences each document names or grants, and where it names one in a base phrase."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = F.col("licenses")
+    base = F.filter(found, lambda x: x["template"].isin(*license_scan.BASE_PHRASES))
+    starts = F.transform(base, lambda x: x["start"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+    return license_scan.scan_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(F.transform(found, lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
