@@ -126,3 +126,33 @@ def quality_change_drivers(leads: DataFrame) -> DataFrame:
         ((s1 - s0) * ((r0 + r1) / 2 - mean)).alias("MixEffect"),
         ((r1 - r0) * (s0 + s1) / 2).alias("RateEffect"),
     )
+
+
+def time_to_sale_by_partner(rows: DataFrame) -> DataFrame:
+    """How long each partner's leads take to close: Partner, Day, AtRisk, Sold, UnsoldShare.
+
+    A lead's age is counted in whole days from its creation to its first closed export, or to its last
+    export if it never closed. An open lead counts at every age it has reached, and not beyond, so
+    young leads don't make a partner look worse. UnsoldShare is the estimated share of leads still
+    unsold after that day. A lead takes its partner and creation time from its latest row; leads
+    without either are left out, and repeated rows change nothing.
+    """
+    sold_at = F.when(lf.flag_closed(F.col("CallStatus")) == 1, F.col("FileModified"))
+    leads = (
+        rows.where(F.col("VendorLeadID").isNotNull())
+        .groupBy("VendorLeadID")
+        .agg(
+            F.max_by(F.struct("Partner", "LeadCreated"), F.struct("FileModified", "SourceFile", "SourceRow")).alias("latest"),
+            F.min(sold_at).alias("sold_at"),
+            F.max("FileModified").alias("seen_at"),
+        )
+        .where(F.col("latest.Partner").isNotNull() & F.col("latest.LeadCreated").isNotNull())
+    )
+    followed = F.coalesce("sold_at", "seen_at") - F.col("latest.LeadCreated")
+    ages = leads.groupBy(F.col("latest.Partner").alias("Partner"), F.greatest(F.extract(F.lit("DAY"), followed), F.lit(0)).cast("int").alias("Day")).agg(
+        F.count("*").alias("leads"), F.count("sold_at").alias("Sold")
+    )
+    older = Window.partitionBy("Partner").orderBy(F.desc("Day"))
+    younger = Window.partitionBy("Partner").orderBy("Day")
+    sales = ages.withColumn("AtRisk", F.sum("leads").over(older)).where("Sold > 0")
+    return sales.select("Partner", "Day", "AtRisk", "Sold", F.product(1 - F.col("Sold") / F.col("AtRisk")).over(younger).alias("UnsoldShare"))

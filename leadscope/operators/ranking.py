@@ -3,7 +3,8 @@
 These helpers number rows of *aggregated* tables (one row per segment, status, week or
 scenario), never raw lead rows. Such tables hold at most one row per distinct key that
 passed a minimum sample, so a window without partitioning, which gathers the table into
-one task, stays small however many leads were aggregated.
+one task, stays small however many leads were aggregated. Tables whose number of keys grows
+with the leads, such as pairs of widgets and states, take :func:`with_position_by_range`.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadscope.session import materialize
+
 
 def with_position(
     df: DataFrame,
@@ -25,6 +28,25 @@ def with_position(
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+#: The low bits of a generated row id count the rows of a partition, the others number the partitions.
+ROW_BITS = 33
+
+
+def with_position_by_range(df: DataFrame, order: Sequence[Column], name: str = "Position") -> DataFrame:
+    """:func:`with_position` over a whole table of any size: no task sees more than its range of rows.
+
+    The rows are dealt and sorted by ranges of ``order`` and written; a row's position is its place
+    within its range plus the number of rows in the ranges before.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = materialize(ranged.withColumn("_row", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_row", ROW_BITS))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    # One row per partition, so small enough to send to every task.
+    return rows.join(F.broadcast(starts), "_range").withColumn(name, (F.col("_start") + place + 1).cast("int")).drop("_range", "_row", "_start")
+
+
 def with_running_sums(
     df: DataFrame,
     order: Sequence[Column],

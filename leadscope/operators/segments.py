@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadscope import functions as lf
 from leadscope.operators.overview import DEFAULT_TARGET
-from leadscope.operators.ranking import rate_order, with_position
+from leadscope.operators.ranking import rate_order, with_position, with_position_by_range
 
 DEFAULT_MIN_SAMPLE = 30
 # Partners are always held to this minimum, whatever the report setting.
@@ -211,10 +211,12 @@ def multi_segment_stats(leads: DataFrame, dimensions: Sequence[Dimension], basel
     )
     exploded = leads.select("VendorLeadID", "IsGood", "IsClosed", F.inline(pairs)).where(F.col("Segment").isNotNull())
     seg = exploded.groupBy("Dimension", "Segment", "SortValue").agg(*_segment_aggs(), F.count(F.lit(1)).alias("_rows"))
-    seg = _with_total_rate(seg, F.col("Dimension") == F.lit(TOTAL))
-    base = baseline if baseline is not None else F.col("_base")
+    is_total = F.col("Dimension") == F.lit(TOTAL)
     mins = F.create_map(*[x for d in dimensions for x in (F.lit(d.name), F.lit(d.min_sample))])
-    seg = seg.where((F.col("Dimension") != F.lit(TOTAL)) & (F.col("TotalLeads") >= F.element_at(mins, F.col("Dimension"))))
+    # The minimum sample comes first, so that the window sees the reported segments only.
+    seg = seg.where(is_total | (F.col("TotalLeads") >= F.element_at(mins, F.col("Dimension"))))
+    seg = _with_total_rate(seg, is_total).where(~is_total)
+    base = baseline if baseline is not None else F.col("_base")
     seg = seg.withColumns(
         {
             "QualityRate": lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")),
@@ -357,15 +359,16 @@ def cell_stats(
     agg = leads.groupingSets([list(keys), []], *keys).agg(
         *_segment_aggs(closed=False), F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid")
     )
+    agg = agg.where((F.col("_gid") > 0) | (cond & (F.col("TotalLeads") >= F.lit(min_sample))))
     agg = _with_total_rate(agg, F.col("_gid") > 0)
     base = baseline if baseline is not None else F.col("_base")
     cells = (
-        agg.where(cond & (F.col("TotalLeads") >= F.lit(min_sample)))
+        agg.where(F.col("_gid") == 0)
         .withColumn("QualityRate", lf.rate_percent(F.col("GoodLeads"), F.col("TotalLeads")))
         .withColumn("DeltaVsBaseline", F.col("QualityRate") - base)
         .select(*keys, "TotalLeads", "GoodLeads", "QualityRate", "DeltaVsBaseline")
     )
-    return with_position(cells, rate_order("QualityRate", list(keys)))
+    return with_position_by_range(cells, rate_order("QualityRate", list(keys)))
 
 
 def widget_state_cells(leads: DataFrame, min_sample: int = DEFAULT_MIN_SAMPLE) -> DataFrame:

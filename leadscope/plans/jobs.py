@@ -522,6 +522,11 @@ def weekly_quality_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hs.weekly_quality_as_known(lead_rows(spark, tables_dir))
 
 
+def time_to_sale_by_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each partner's leads take to close, with those still open counted."""
+    return hs.time_to_sale_by_partner(lead_rows(spark, tables_dir))
+
+
 def quality_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's change in the good rate, split into mix and rate effects."""
     return hs.quality_change_drivers(enriched_leads(spark, tables_dir))

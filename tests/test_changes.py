@@ -11,7 +11,7 @@ from helpers import lead, leads_df
 from pyspark.sql import functions as F
 
 from leadscope.functions.stats import normal_two_sided_p
-from leadscope.operators import actions, history, labels
+from leadscope.operators import actions, history, labels, ranking
 from leadscope.operators.enrich import enrich_leads
 
 
@@ -127,3 +127,46 @@ def test_normal_p_value(spark):
     got = spark.createDataFrame([(v,) for v in values], "z double").select("z", normal_two_sided_p(F.col("z")).alias("p")).collect()
     for r in got:
         assert r["p"] == (None if r["z"] is None else pytest.approx(math.erfc(abs(r["z"]) / math.sqrt(2)), rel=1e-11))
+
+
+def test_time_to_sale_equals_brute_force(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        created = dt.datetime(2024, 1, 1 + i % 20, i % 24) if i % 17 else None
+        for f in range(rng.randint(1, 4)):
+            seen = dt.datetime(2024, 1, 10) + dt.timedelta(days=rng.randint(0, 60))
+            status = rng.choice(["Closed", "No", None, "EP Sent"])
+            rows.append(lead(len(rows), VendorLeadID=f"L{i}", SourceFile=f"f{f}", FileModified=seen, LeadCreated=created, Partner=rng.choice(["p", "q", None]), CallStatus=status))
+    leads = []
+    for i in range(400):
+        own = [r for r in rows if r["VendorLeadID"] == f"L{i}"]
+        last = max(own, key=lambda r: (r["FileModified"], r["SourceFile"], r["SourceRow"]))
+        closed = [r["FileModified"] for r in own if r["CallStatus"] == "Closed"]
+        if last["Partner"] and last["LeadCreated"]:
+            leads.append((last["Partner"], max(0, (min(closed or [last["FileModified"]]) - last["LeadCreated"]).days), bool(closed)))
+    expected = {}
+    for partner in "pq":
+        share = 1.0
+        for day in sorted({age for p, age, sold in leads if p == partner and sold}):
+            at_risk = sum(p == partner and age >= day for p, age, _ in leads)
+            sold = sum(p == partner and age == day and s for p, age, s in leads)
+            share *= 1 - sold / at_risk
+            expected[partner, day] = (at_risk, sold, pytest.approx(share))
+    rows.append(lead(9999, VendorLeadID=None, CallStatus="Closed", Partner="p"))
+    got = history.time_to_sale_by_partner(leads_df(spark, rows + rows[:50])).collect()
+    assert {(r["Partner"], r["Day"]): tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_positions_by_range_equal_those_of_one_window(spark):
+    rows = [(i * 7919 % 1000 // 10, i) for i in range(3000)] + [(None, -1)]
+    table = spark.createDataFrame(rows, "rate int, key int").repartition(5)
+    order = ranking.rate_order("rate", "key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = ranking.with_position_by_range(table, order)
+        assert found.select(F.spark_partition_id()).distinct().count() > 3
+        assert found.exceptAll(ranking.with_position(table, order)).isEmpty() and found.count() == len(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ranking.with_position_by_range(table.limit(0), order).isEmpty()

@@ -92,3 +92,18 @@ def test_runs_stopped_midway_are_made_good(spark, data_root, scratch):
     tb.merge_latest_status(rows, latest)
     assert rows_of(tb.enriched_table(spark, enriched)) == rows_of(enrich_leads(rows))
     assert rows_of(tb.latest_status_table(spark, latest)) == rows_of(latest_lead_status(rows))
+
+
+def test_a_small_merge_writes_only_its_buckets(spark, scratch):
+    target = os.path.join(scratch, "bucketed")
+    rows = [lead(i, VendorLeadID=f"L{i % 200}", CallStatus="New") for i in range(400)]
+    tb.merge_latest_status(leads_df(spark, rows), target, buckets=16)
+    before = {r["VendorLeadID"]: tuple(r) for r in tb.latest_status_table(spark, target).collect()}
+    late = [lead(1000, VendorLeadID="L7", CallStatus="Closed", FileModified=dt.datetime(2025, 1, 1))]
+    os.makedirs(f"{target}/v=2/buckets=16/bucket=0")  # what a stopped merge left behind
+    tb.merge_latest_status(leads_df(spark, late + rows[:50]), target)
+    assert sorted(os.listdir(target)) == ["v=1", "v=2", "v=3"]
+    assert len([b for b in os.listdir(f"{target}/v=3/buckets=16") if b.startswith("bucket=")]) == 1
+    after = {r["VendorLeadID"]: tuple(r) for r in tb.latest_status_table(spark, target).collect()}
+    changed = after.pop("L7")
+    assert "Closed" in changed and changed[-1] == 3 and before.pop("L7")[-1] == 2 and after == before
