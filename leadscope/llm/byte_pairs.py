@@ -21,6 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARS = 200_000
 #: No match of the split pattern reaches from a visible character into the space after it.
 SAFE_BOUNDARY = re.compile(r"(?<=\S) ")
+#: White space as the split pattern knows it. The library cannot match runs of about a million and more.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -45,6 +47,23 @@ def safe_parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def encode_text(codec, text: str) -> bytes:
+    """The token ids of a text as little-endian unsigned 32-bit integers.
+
+    In a long text, long runs of white space are merged without the split pattern. It would take such a
+    run as one piece, less the last character where text follows, which may belong to the next word.
+    """
+    found, start = [], 0
+    encode = lambda part: found.extend(codec.encode_to_numpy(p, disallowed_special=()) for p in safe_parts(part))
+    for run in LONG_SPACE.finditer(text) if len(text) > PART_CHARS else ():
+        end = run.end() - (run.end() < len(text))
+        encode(text[start : run.start()])
+        found.append(np.array(codec._encode_single_piece(text[run.start() : end].encode())))
+        start = end
+    encode(text[start:])
+    return np.concatenate(found).astype("<u4").tobytes()
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """Adds the token ids of the whole text as binary: little-endian unsigned 32-bit integers.
 
@@ -56,7 +75,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", out_c
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = encoding(ranks_path)
         for batch in texts:
-            yield batch.map(lambda t: b"".join(codec.encode_to_numpy(p, disallowed_special=()).astype("<u4").tobytes() for p in safe_parts(t)))
+            yield batch.map(lambda t: encode_text(codec, t))
 
     return without(docs, out_col).withColumn(out_col, encode(text_of(docs, text_col)))
 

@@ -65,9 +65,10 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds the counts of ``COUNTS`` (long) for the whole text; a null text counts as empty.
 
     Words are runs without ASCII white space. ``n_dup_lines`` counts lines with a word that equal
-    an earlier line. Input columns named like a count are replaced.
+    an earlier line. Input columns named like a count, or ``n_lines``, are
+    replaced. Repeated rows are measured each; an empty table gives an empty result.
     """
-    docs = without(docs, *COUNTS, "_words")
+    docs = without(docs, *COUNTS, "n_lines", "_words")
     text = text_of(docs, text_col)
     words = F.array_remove(F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))

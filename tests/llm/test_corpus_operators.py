@@ -38,6 +38,26 @@ def test_parts_encode_like_the_whole_text(text):
     assert ids == codec.encode_ordinary(text) and codec.decode_bytes(ids) == text.encode()
 
 
+@pytest.mark.parametrize("before, after", [("", ""), ("a", ""), ("", "b"), ("a b", "c d"), ("a", "12"), ("a ", ".")])
+@pytest.mark.parametrize("space", [" ", "\n", " \t", "\u3000\x85"])
+def test_long_white_space_encodes_like_the_library(monkeypatch, before, after, space):
+    monkeypatch.setattr(byte_pairs, "PART_CHARS", 100)
+    codec = byte_pairs.encoding(tokenizer("byte_bpe_50k.tiktoken"))
+    text = (before + space * 12_000 + after) * 2
+    assert np.frombuffer(byte_pairs.encode_text(codec, text), "<u4").tolist() == codec.encode_ordinary(text)
+
+
+def test_millions_of_spaces_round_trip():
+    codec = byte_pairs.encoding(tokenizer("byte_bpe_50k.tiktoken"))
+    text = "start" + " " * 5_000_000 + "end" + "\n" * 2_000_000
+    assert codec.decode_bytes(np.frombuffer(byte_pairs.encode_text(codec, text), "<u4").tolist()) == text.encode()
+
+
+def test_measures_replace_columns_of_their_names(spark):
+    docs = spark.createDataFrame([("a b\nc", 7, "en", "s")], "text string, N_Lines int, lang string, source string")
+    assert quality_rules.judge_texts(write_table(quality_rules.measure_texts(docs), "measured")).first()["n_words"] == 3
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 32])
 def test_packed_ids_round_trip_and_random_access(bits):
     ids = np.random.default_rng(1).integers(0, 1 << bits, 1001).astype(np.uint32)
