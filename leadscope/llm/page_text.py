@@ -2,10 +2,11 @@
 
 Each page is read into elements (named by their path, class and id) and the texts directly in them.
 Elements, texts and words with the same occurrence vector, that is, with the same counts on the
-same pages of a host, form an equivalence class. A class that holds an element is a part of the
-template, nested in the classes of the elements around it, and the texts and words in it are the
-template's own: notices, adverts and labels that come with the element. All other text is kept, in
-page order, less the menus, comments and the like that are left out by their names.
+same pages of a host, form an equivalence class. A class that holds an element on most of the pages
+is a part of the template, and a text or word of the same class nested in that element is the
+template's own: notices, adverts and labels that come with it. All other text fills the template's
+slots and is kept, in page order. A slot named as the article is kept whole, so that headings which
+all articles of a host share stay in them. Menus, comments and the like are left out by their names.
 
 Occurrence vectors are compared by two hash sums, which add up in any order over any number of
 pages, so a host with a third of all pages is never gathered in one place.
@@ -43,17 +44,26 @@ ENDED_BY = {
     **dict.fromkeys(["thead", "tbody", "tfoot"], {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}),
 }
 MAIN = re.compile(r"^(?:article|main)\b|[. ](?:article|main|content|post|entry|story)(?:[-_. ]|$)", re.I)
-SIDE = re.compile(
-    r"^(?:nav|header|footer|aside|form|dialog|menu)\b"
-    r"|[. _-](?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|side|widget|cookies?|consent|notice|popup|modal"
-    r"|newsletter|subscribe|share|social|related|comments?|replies|disqus|login|search)(?:[. _-]|$)",
-    re.I,
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their ids are often made from their text
 
-#: Least share of a host's pages that have a template class.
-MIN_SHARE = 0.05
-#: Words, and texts that are not all that their element holds, count as template from this many
-#: pages on: on fewer, common words of different articles have equal counts by chance.
+#: Words that name a part beside the article, and words that may stand with them in such a name:
+#: "related-posts" and "site-nav" are such parts, "related-work" and "has-sidebar" are not.
+BESIDE = (
+    r"ads?|adsby\w*|advert\w*|banner|sponsor\w*|promos?|promotions?|nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|side|widgets?|cookies?|consent"
+    r"|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|replies|disqus|login|search"
+)
+WITH = (
+    r"site|page|main|primary|secondary|top|bottom|left|right|global|sticky|post|posts|article|articles|entry|story|stories|user|reader|box|bar|links?|buttons?|icons?|list|item|items|body|text"
+    r"|area|wrap|wrapper|container|section|block|unit|slot|form|panel|tabs|media|thread|content|header|\w*0\w*"
+)
+SIDE = re.compile(rf"^(?:nav|footer|aside|dialog|menu)\b|[. ](?:(?:{WITH})[-_]+)*(?:{BESIDE})(?:[-_]+(?:{WITH}|{BESIDE}))*(?=[. ]|$)", re.I)
+HEADER = re.compile(r"^header\b|[. ](?:(?:site|page|main|top|global)[-_]+)?header(?=[. ]|$)", re.I)
+
+#: A text is the template's own only if it has at most this many characters for each page that has
+#: it: long texts on a few pages are copies of an article.
+CHARS_A_PAGE = 25
+#: Words count as template from this many pages on: on fewer, common words of different texts
+#: have equal counts by chance.
 WORD_PAGES = 5
 
 PAGE = "tokens array<struct<token: string, n: int>>, blocks array<struct<path: string, main: boolean, text: string, n: int>>"
@@ -64,6 +74,17 @@ def _label(tag: str, attributes: str) -> str:
     return re.sub(r"\d+", "0", ".".join([tag, *" ".join(names).split()])).replace("/", "")
 
 
+def _beside(label: str, tag: str, outer: str, in_article: bool) -> str:
+    """Why an element's text lies beside the article: "part", "form", or "" if it does not.
+
+    A form may hold the whole page, the article too; no other part beside the article does. The
+    header of an article belongs to it, that of the page does not.
+    """
+    if outer == "part" or tag not in HEADINGS and (SIDE.search(label) or not in_article and HEADER.search(label)):
+        return "part"
+    return "form" if tag == "form" else "" if MAIN.search(label) else outer
+
+
 def read_page(page: str) -> tuple[Counter, list[tuple[str, bool, str]], list[tuple[str, str]]]:
     """Elements with their counts, the texts directly in them, and the same text by slot.
 
@@ -72,7 +93,7 @@ def read_page(page: str) -> tuple[Counter, list[tuple[str, bool, str]], list[tup
     beside the article is left out.
     """
     tokens, blocks, slots = Counter(), [], []
-    stack: list[tuple[str, str, str, bool, bool]] = [("", "", "", False, False)]  # tag, path, slot, beside the article, in it
+    stack: list[tuple[str, str, str, str, bool]] = [("", "", "", "", False)]  # tag, path, slot, beside the article, in it
     parts: list[str] = []
 
     def end_block() -> None:
@@ -103,8 +124,8 @@ def read_page(page: str) -> tuple[Counter, list[tuple[str, bool, str]], list[tup
                     stack.pop()
                 label = _label(tag, match[4])
                 _, path, slot, side, main = stack[-1]
-                path, named = f"{path}/{label}", bool(MAIN.search(label))
-                stack.append((tag, path, path if tag in CONTAINERS else slot, bool(SIDE.search(label)) or side and not named, main or named))
+                path, named = f"{path}/{label}", tag in CONTAINERS and bool(MAIN.search(label))
+                stack.append((tag, path, path if tag in CONTAINERS else slot, _beside(label, tag, side, main), main or named))
                 tokens[path] += 1
             elif any(tag == open_[0] for open_ in stack):
                 while stack.pop()[0] != tag:
@@ -146,45 +167,42 @@ def _vectors(found: DataFrame, *key: str) -> DataFrame:
 def template_texts(pages: DataFrame) -> DataFrame:
     """Per host: its number of pages, and the ids of the texts and of the words of its template.
 
-    These have the occurrence vector of an element on ``MIN_SHARE`` of the host's pages and on two
-    at least. A text on more than half of ``WORD_PAGES`` or more pages is template too, so that a
-    few broken pages do not hide it. The lists are bounded by the text of a page, not by the
-    number of pages.
+    These are on most of the host's pages and have the occurrence vector of an element around
+    them. A text on ``WORD_PAGES`` pages or more needs no such element, so that a few broken pages do
+    not hide it. Words are compared outside the article only, as it is kept whole. The lists are
+    bounded by the text of a page, not by the number of pages.
     """
     hosts = write_table(pages.groupBy("host").agg(F.count("*").alias("all_pages")), "hosts")
-    elements = _vectors(pages.select("host", "row", F.inline("tokens")), "token").join(hosts, "host")
-    elements = elements.where((F.col("found") >= 2) & (F.col("found") >= MIN_SHARE * F.col("all_pages")))
+    most = (F.col("found") >= 2) & (2 * F.col("found") > F.col("all_pages"))
+    elements = _vectors(pages.select("host", "row", F.inline("tokens")), "token").join(hosts, "host").where(most)
     classes = write_table(elements.groupBy("host", "sum_1", "sum_2").agg(F.max("found").alias("pages"), F.collect_list("token").alias("tokens")), "template-classes")
     blocks = pages.select("host", "row", F.explode("blocks").alias("block"))
-    counted = blocks.where("block.n > 0").select("host", "row", "block.n", "block.path", _text_id(F.col("block")).alias("id"))
-    texts = _vectors(counted, "path", "id").where("found > 1").join(hosts, "host").join(classes, ["host", "sum_1", "sum_2"], "left")
-    common = (F.col("found") >= WORD_PAGES) & (2 * F.col("found") > F.col("all_pages"))
-    texts = texts.where((F.col("pages") >= WORD_PAGES) | F.array_contains("tokens", F.col("path")) | common).select("host", F.col("id").alias("text"), F.lit(None).cast("long").alias("word"))
-    words = _vectors(blocks.select("host", "row", F.lit(1).alias("n"), F.explode(_word_ids(F.col("block"))).alias("id")), "id").where(F.col("found") >= WORD_PAGES)
-    words = words.join(classes.where(F.col("pages") >= WORD_PAGES), ["host", "sum_1", "sum_2"], "left_semi").select("host", F.lit(None).cast("long").alias("text"), F.col("id").alias("word"))
-    own = texts.unionByName(words).groupBy("host").agg(F.collect_list("text").alias("texts"), F.collect_list("word").alias("words"))
-    return hosts.join(own, "host", "left")
+    counted = blocks.where("block.n > 0").select("host", "row", "block.n", "block.path", _text_id(F.col("block")).alias("id"), F.length("block.text").alias("chars"))
+    texts = _vectors(counted, "path", "id", "chars").join(hosts, "host").where(most & (F.col("chars") <= CHARS_A_PAGE * F.col("found")))
+    nested = F.exists("tokens", lambda token: F.concat("path", F.lit("/")).startswith(F.concat(token, F.lit("/"))))
+    texts = texts.join(classes, ["host", "sum_1", "sum_2"], "left").where((F.col("found") >= WORD_PAGES) | nested)
+    outside = blocks.where("not block.main").select("host", "row", F.lit(1).alias("n"), F.explode(_word_ids(F.col("block"))).alias("id"))
+    words = _vectors(outside, "id").where(F.col("found") >= WORD_PAGES).join(classes, ["host", "sum_1", "sum_2"], "left_semi")
+    none = F.lit(None).cast("long")
+    own = texts.select("host", F.col("id").alias("text"), none.alias("word")).unionByName(words.select("host", none.alias("text"), F.col("id").alias("word")))
+    return hosts.join(own.groupBy("host").agg(F.collect_list("text").alias("texts"), F.collect_list("word").alias("words")), "host", "left")
 
 
 def _main_blocks(blocks: Column) -> Column:
     """The blocks that are left without the template's own text.
 
-    A page that has nothing else, or on a host of few pages little else, is a copy of another page
-    and keeps all. The only page of a host has nothing to be compared with: there, the parts named
-    as the article are taken if they hold most of the text.
+    The part named as the article stays whole unless all of it is template. A page that has nothing
+    but template is a copy of another page and keeps all. The only page of a host has nothing to be
+    compared with: there, the part named as the article is taken if it holds most of the text.
     """
     chars = lambda found: F.aggregate(found, F.lit(0), lambda n, x: n + F.length(x["text"]))
-    own = lambda x: F.array_contains("texts", _text_id(x)) | (
-        F.when(F.size("words") > 0, 2 * F.size(F.array_intersect(_word_ids(x), "words")) > F.size(F.array_distinct(_word_ids(x)))).otherwise(False)
-    )
-    left = F.filter(blocks, lambda x: ~F.coalesce(own(x), F.lit(False)))
+    shared = lambda x: F.coalesce(F.array_contains("texts", _text_id(x)), F.lit(False))
+    worded = lambda x: F.when(F.size("words") > 0, 2 * F.size(F.array_intersect(_word_ids(x), "words")) > F.size(F.array_distinct(_word_ids(x)))).otherwise(False)
     named = F.filter(blocks, lambda x: x["main"])
-    few = (F.col("all_pages") < WORD_PAGES) & (2 * chars(left) < chars(blocks))
-    return (
-        F.when(F.col("all_pages") == 1, F.when(2 * chars(named) >= chars(blocks), named).otherwise(blocks))
-        .when(F.col("texts").isNull() | few, blocks)
-        .otherwise(F.transform(F.array(left), lambda x: F.when(F.size(x) > 0, x).otherwise(blocks))[0])
-    )
+    filled = F.exists(named, lambda x: ~shared(x))
+    left = F.filter(blocks, lambda x: F.when(x["main"], filled).otherwise(~shared(x) & ~worded(x)))
+    only = (F.col("all_pages") == 1) & (2 * chars(named) >= chars(blocks))
+    return F.when(only, named).otherwise(F.transform(F.array(left), lambda x: F.when(F.size(x) > 0, x).otherwise(blocks))[0])
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

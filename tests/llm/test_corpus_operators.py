@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -250,6 +251,28 @@ def test_every_part_of_the_article_stays(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: "By {0} Old {0} New {0} and more One {0} Two {0} See {0}".format(f"n{i}") for i in range(3)}
 
 
+def test_articles_that_pages_share_stay_whole(spark):
+    # Pages made up for the test: 20 pages of a host, five of them with the same article.
+    article = "<p>" + " ".join(f"told{j}" for j in range(40)) + "</p><table><tr><td>One cell<td>Another</table><blockquote>A quote found nowhere else</blockquote>"
+    own = lambda i: f"<p>n{i}a n{i}b n{i}c n{i}d</p>" + (article if i < 5 else f"<p>{' '.join(f'w{i}x{j}' for j in range(30))}</p>")
+    for outer in ("div", "article"):
+        pages = [(i, "http://a.example.com/", f"<body><div>Welcome to this site</div><{outer}>{own(i)}</{outer}>") for i in range(20)]
+        found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+        plain = lambda i: " ".join(re.sub("<[^>]*>", " ", own(i)).split())
+        assert {r["page_id"]: r["text"] for r in found} == {i: plain(i) for i in range(20)}
+
+
+def test_headings_of_articles_stay_and_names_count_whole(spark):
+    # Pages made up for the test.
+    page = (
+        '<header>Site</header><article><header class="entry-header"><h1>Cake {0}</h1></header><h2>Ingredients</h2><ul><li>Flour {0}</ul><h2 id="share-prices">Method</h2>'
+        '<section id="related-work">Bake {0}</section><div class="related-posts">More</div><section id="comments"><div class="content">Nice!</div></section></article>'
+    )
+    pages = [(i, "http://a.example.com/", page.format(f"n{i}")) for i in range(8)]
+    found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: "Cake {0} Ingredients Flour {0} Method Bake {0}".format(f"n{i}") for i in range(8)}
+
+
 def test_unclosed_markup_and_scripts():
     _, _, slots = page_text.read_page("a<!-- b --><script>'<p>'</script>c<p>d<p title='>'>e<style>f")
     assert slots == [("", "ac d e")]
