@@ -11,6 +11,7 @@ back, so their time is in proportion to the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from leadscope.llm.tables import text_of, without
 MIN_SCORE = 0.6
 CONTEXT_SCORE = 0.4
 CONTEXT_CHARS = 40
+#: Items that are walked together: what is found is copied once for each item of its own block only.
+BLOCK = 256
 SPAN = "struct<kind: string, start: int, end: int, score: double>"
 
 
@@ -79,6 +82,28 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _walk(items: Column, step: Callable[[Column, Column], Column], found_type: str) -> Column:
+    """What ``step`` finds along ``items``: it takes and gives ``at``, a place in the text, and ``found``.
+
+    Spark copies an array to add to it. The items are therefore walked in blocks that are joined at
+    the end, so that the time stays in proportion to their number.
+    """
+    none = F.array().cast(f"array<{found_type}>")
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(items, i, F.lit(BLOCK)))
+
+    def next_block(acc: Column, block: Column) -> Column:
+        walked = F.aggregate(block, F.struct(acc["at"].alias("at"), none.alias("found")), step)
+        return _bound(walked, lambda new: F.struct(new["at"].alias("at"), F.concat(acc["found"], F.array(new["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{found_type}>>").alias("found"))
+    return F.aggregate(blocks, start, next_block, lambda acc: F.struct(acc["at"].alias("at"), F.flatten(acc["found"]).alias("found")))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Spans of one kind, leftmost first, without overlap. What fails the check is dropped.
 
@@ -98,16 +123,16 @@ def _spans(text: Column, kind: Kind) -> Column:
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
         return F.struct(end.alias("at"), F.when(counts, F.concat(acc["found"], F.array(span.cast(SPAN)))).otherwise(acc["found"]).alias("found"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(walk, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda acc: acc["found"])
-    return F.when(F.contains(text, F.lit(kind.sign)), found).otherwise(none) if kind.sign else found
+    found = _bound(walk, lambda items: _walk(items, step, SPAN))["found"]
+    return F.when(F.contains(text, F.lit(kind.sign)), found).otherwise(F.array().cast(f"array<{SPAN}>")) if kind.sign else found
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "personal_data") -> DataFrame:
     """Adds the spans found in the whole text: kind, start, end (code points, end exclusive), score.
 
     They are ordered by kind, as in ``KINDS``, then by start. Spans of different kinds may overlap.
-    A null text counts as empty. An input column named ``out_col`` is replaced.
+    A null text counts as empty. An input column named ``out_col`` is replaced. Every row is judged by
+    itself, repeated ones too; an empty table gives an empty result.
     """
     docs = without(docs, out_col)
     text = text_of(docs, text_col)
@@ -120,16 +145,18 @@ def redact(docs: DataFrame, text_col: str = "text", spans_col: str = "personal_d
     A text without spans stays as it is, null included. Texts with spans are cut in UTF-32, where
     a code point has a fixed place.
     """
-    wide = F.encode(docs[text_col], "UTF-32")
-    cut = lambda start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+    cut = lambda wide, start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
     ordered = F.array_sort(docs[spans_col], lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
 
-    def step(acc: Column, x: Column) -> Column:
-        new = F.concat(acc["parts"], F.array(cut(acc["at"], x["start"]), F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.when(x["start"] >= acc["at"], new).otherwise(acc["parts"]).alias("parts"))
+    def redacted(wide: Column, spans: Column) -> Column:
+        def step(acc: Column, x: Column) -> Column:
+            new = F.concat(acc["found"], F.array(cut(wide, acc["at"], x["start"]), F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))))
+            return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.when(x["start"] >= acc["at"], new).otherwise(acc["found"]).alias("found"))
+
+        return _bound(_walk(spans, step, "string"), lambda all_: F.concat(F.array_join(all_["found"], ""), cut(wide, all_["at"], F.length(docs[text_col]))))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    text = F.aggregate(ordered, start, step, lambda acc: F.concat(F.array_join(acc["parts"], ""), cut(acc["at"], F.length(docs[text_col]))))
+    both = F.struct(F.encode(docs[text_col], "UTF-32").alias("wide"), ordered.alias("spans"))
+    text = _bound(both, lambda x: redacted(x["wide"], x["spans"]))
     return docs.withColumn(text_col, F.when(F.size(spans_col) > 0, text).otherwise(docs[text_col]))
 
 

@@ -24,6 +24,10 @@ from leadscope.llm import (
 )
 from leadscope.llm.tables import write_table
 
+#: Repeated text is cut from this many words on. A passage that starts or ends inside a sentence
+#: repeats less than its length in whole sentences.
+PASSAGE_WORDS = 30
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -101,9 +105,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier document has, and what was cut where."""
+    """Every document without the long passages that an earlier document has, and what was cut where."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return repeated_passages.remove_repeated_passages(docs)
+    return repeated_passages.remove_repeated_passages(docs, min_passage_words=PASSAGE_WORDS)
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

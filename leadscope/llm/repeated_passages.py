@@ -3,8 +3,9 @@
 A text is cut into units: lines, and sentences within them. Units are compared in lower case with
 single spaces, by 128-bit digest. Of all units with one digest the earliest stays, by document id
 and place; the rest are cut out. Sentences of a few words recur by chance, so they are cut only as
-part of a repeated line or between the same neighbours as before. The cut parts keep their offsets
-in the original text.
+part of a repeated line or between the same neighbours as before. Longer ones recur by chance in a
+large corpus too; ``min_passage_words`` keeps those that stand alone, and cuts only where repeated
+units follow each other for that many words. The cut parts keep their offsets in the original text.
 """
 
 from __future__ import annotations
@@ -109,6 +110,18 @@ def outermost(starts: list[int], ends: list[int]) -> list[int]:
     return kept
 
 
+def long_runs(text: str, starts: list[int], ends: list[int], places: list[int], min_words: int) -> list[int]:
+    """The ``places`` of spans that, with those next to them, have ``min_words`` words or more."""
+    kept, run = [], []
+    for i in [*places, None]:
+        if run and (i is None or text[ends[run[-1]] : starts[i]].strip()):
+            if _count_words(text[starts[run[0]] : ends[run[-1]]].split()) >= min_words:
+                kept += run
+            run = []
+        run.append(i)
+    return kept
+
+
 def without_spans(text: str, starts: list[int], ends: list[int]) -> str:
     """The text without the given spans and the white space behind each."""
     parts, at = [], 0
@@ -120,7 +133,7 @@ def without_spans(text: str, starts: list[int], ends: list[int]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, min_passage_words: int = 0) -> DataFrame:
     """All rows and columns of ``docs``, the text without repeated units, with ``removed``.
 
     ``removed`` lists the cut units in order: start and end in the original text (code points, end
@@ -147,7 +160,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         short, kept = [], []
         for text, start, end in zip(texts, starts, ends):
-            places = [] if start is None else outermost(list(start), list(end))
+            places = [] if start is None else long_runs(text, start, end, outermost(list(start), list(end)), min_passage_words)
             short.append(without_spans(text, [start[i] for i in places], [end[i] for i in places]) if places else text)
             kept.append(places)
         return pd.DataFrame({"text": pd.Series(short, dtype=object), "kept": pd.Series(kept, dtype=object)})

@@ -227,6 +227,37 @@ def test_repeated_passages_with_short_sentences_go_whole(spark):
     assert [docs[1][1][s["start"] : s["end"]] for s in found[2]["removed"]] == [line, long[0], "Yes.", long[1]]
 
 
+def test_single_repeated_sentences_stay_where_passages_must_be_long(spark):
+    # Texts made up for the test.
+    passage = [f"Sentence {i} of the passage has exactly nine words." for i in "abcd"]
+    docs = [(1, " ".join(passage)), (2, f"Mine. {passage[2]} Also mine."), (3, f"Own words come first here.\n{' '.join(passage)} Own end.")]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), min_passage_words=36).collect()
+    assert {r["doc_id"]: (r["text"], len(r["removed"])) for r in found} == {1: (docs[0][1], 0), 2: (docs[1][1], 0), 3: ("Own words come first here.\nOwn end.", 4)}
+
+
+def test_personal_data_against_plain_patterns(spark):
+    # Texts made up for the test from parts of addresses and numbers; the last has thousands of each.
+    rng = random.Random(7)
+    parts = ["a.b@c.de", "x@y", "@", "10.0.0.1", "300.1.2.3", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 1234-567", "+1", "é", "😀", " ", " ", ".", "-", "7"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)] + ["a@b.cd 10.0.0.1 é " * 3000, "", None]
+
+    def luhn(digits):
+        return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: max(map(int, s.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 16 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15),
+    }
+    expected = {i: [(k, m.start(), m.end()) for k, (p, good) in plain.items() for m in re.finditer(p, t or "") if good(m[0])] for i, t in enumerate(texts)}
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = personal_data.redact(found).collect()
+    assert {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["personal_data"] if s["kind"] in personal_data.BASE_KINDS] for r in rows} == expected
+    assert {r["doc_id"]: r["text"] for r in rows}[300] == "[EMAIL] [IP] é " * 3000
+
+
 def test_main_text_of_pages(spark):
     page = '<html><body><nav><a>Menu</a></nav><div class="{0}"><h2>Title {1}</h2><p>Fish &amp; <b>ch</b>ips{1}<br>now<div class="comments">No!</div></div><div>x</div><footer>End</footer>'
     pages = [(i, f"http://{name}.example.com/{i}", page.format(name, i)) for i, name in enumerate(["content", "story", "body-1", "body-1"])] + [(9, None, None)]
