@@ -38,13 +38,27 @@ def with_position_by_range(df: DataFrame, order: Sequence[Column], name: str = "
     The rows are dealt and sorted by ranges of ``order`` and written; a row's position is its place
     within its range plus the number of rows in the ranges before.
     """
+    return _by_range(df, order, name, {})
+
+
+def with_running_sums_by_range(df: DataFrame, order: Sequence[Column], sums: dict[str, str]) -> DataFrame:
+    """:func:`with_running_sums` over a whole table of any size, dealt as for positions."""
+    return _by_range(df, order, "_place", sums).drop("_place")
+
+
+def _by_range(df: DataFrame, order: Sequence[Column], name: str, sums: dict[str, str]) -> DataFrame:
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = materialize(ranged.withColumn("_row", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_row", ROW_BITS))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    totals = rows.groupBy("_range").agg(F.count("*").alias("_start"), *[F.sum(src).alias(f"_before_{out}") for out, src in sums.items()])
+    starts = totals.select("_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in totals.columns[1:]])
     place = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    within = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per partition, so small enough to send to every task.
-    return rows.join(F.broadcast(starts), "_range").withColumn(name, (F.col("_start") + place + 1).cast("int")).drop("_range", "_row", "_start")
+    placed = rows.join(F.broadcast(starts), "_range").withColumns(
+        {name: (F.col("_start") + place + 1).cast("int"), **{out: F.col(f"_before_{out}") + F.sum(src).over(within) for out, src in sums.items()}}
+    )
+    return placed.drop("_row", *starts.columns)
 
 
 def with_running_sums(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadscope import functions as lf
 from leadscope.operators import actions as ac
+from leadscope.operators import combinations as cb
 from leadscope.operators import display as dp
 from leadscope.operators import enrich as en
 from leadscope.operators import history as hs
@@ -25,6 +26,7 @@ from leadscope.operators import model as md
 from leadscope.operators import overview as ov
 from leadscope.operators import scenarios as sc
 from leadscope.operators import segments as sg
+from leadscope.operators import traffic_mix as tm
 from leadscope.operators import trends as tr
 from leadscope.plans import report as rp
 from leadscope.plans import tables as tb
@@ -527,6 +529,16 @@ def time_to_sale_by_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hs.time_to_sale_by_partner(lead_rows(spark, tables_dir))
 
 
+def best_traffic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which widgets to buy in which states to reach the target closed rate at the most volume."""
+    return tm.best_traffic_mix(enriched_leads(spark, tables_dir))
+
+
+def unusual_quality_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The simplest combinations of creative, source and profile with far better or worse leads."""
+    return cb.unusual_quality_combinations(enriched_leads(spark, tables_dir))
+
+
 def quality_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's change in the good rate, split into mix and rate effects."""
     return hs.quality_change_drivers(enriched_leads(spark, tables_dir))
