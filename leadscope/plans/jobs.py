@@ -18,7 +18,9 @@ from leadscope import functions as lf
 from leadscope.operators import actions as ac
 from leadscope.operators import combinations as cb
 from leadscope.operators import display as dp
+from leadscope.operators import driver_effects as de
 from leadscope.operators import enrich as en
+from leadscope.operators import fair_ranking as fr
 from leadscope.operators import history as hs
 from leadscope.operators import hygiene as hy
 from leadscope.operators import labels as lb
@@ -539,6 +541,16 @@ def unusual_quality_combinations(spark: SparkSession, tables_dir: str) -> DataFr
     return cb.unusual_quality_combinations(enriched_leads(spark, tables_dir))
 
 
+def fair_segment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Widgets, states and partners of every size, small ones pulled towards the average."""
+    return fr.fair_segment_ranking(enriched_leads(spark, tables_dir))
+
+
+def independent_driver_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each driver's values do to the odds of a good lead, all others held equal."""
+    return de.independent_driver_effects(enriched_leads(spark, tables_dir))
+
+
 def quality_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's change in the good rate, split into mix and rate effects."""
     return hs.quality_change_drivers(enriched_leads(spark, tables_dir))

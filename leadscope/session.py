@@ -37,11 +37,13 @@ def new_run_dir(folder: str) -> str:
 
 
 def committed_runs(spark: SparkSession, folder: str) -> list[str]:
-    """The subfolders of ``folder`` whose run committed in full; a stopped run never counts."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    runs = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
-    return sorted(r.toString() for r in runs if r.getName().startswith("run=") and fs.exists(r.suffix("/_SUCCESS")))
+    """The subfolders of ``folder`` whose run committed in full; a stopped run never counts.
+
+    ``folder`` may hold wildcards; the runs are sorted by path.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/run=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(s.getPath().getParent().toString() for s in found or [])
 
 
 def materialize(df: DataFrame) -> DataFrame:
