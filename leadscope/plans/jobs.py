@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadscope import functions as lf
 from leadscope.operators import actions as ac
+from leadscope.operators import backtest as bt
 from leadscope.operators import combinations as cb
 from leadscope.operators import display as dp
 from leadscope.operators import driver_effects as de
@@ -541,6 +542,11 @@ def unusual_quality_combinations(spark: SparkSession, tables_dir: str) -> DataFr
     return cb.unusual_quality_combinations(enriched_leads(spark, tables_dir))
 
 
+def backtest_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each optimization scenario promised at a month's start, and what it then delivered."""
+    return bt.backtest_scenarios(enriched_leads(spark, tables_dir))
+
+
 def fair_segment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Widgets, states and partners of every size, small ones pulled towards the average."""
     return fr.fair_segment_ranking(enriched_leads(spark, tables_dir))
