@@ -151,7 +151,8 @@ def near_words(words: DataFrame) -> DataFrame:
     near_n; without a near word 0 and nulls. Of equally frequent ones, the first by code points counts.
     """
     grouped = write_table(words.select("word", "n", F.char_length("word").alias("length"), _letter_groups(F.col("word")).alias("groups")), "word-groups")
-    sizes = grouped.groupBy("groups").agg((1 + F.sum("length") / BLOCK_LETTERS).cast("int").alias("blocks"))
+    # Compressed files look small enough to broadcast, but the words they hold outgrow Spark's driver: all joins here shuffle.
+    sizes = grouped.groupBy("groups").agg((1 + F.sum("length") / BLOCK_LETTERS).cast("int").alias("blocks")).hint("merge")
     block = lambda groups, part: F.xxhash64(groups, part)
     own = grouped.join(sizes, "groups").select(
         block(F.col("groups"), F.pmod(F.xxhash64("word"), "blocks").cast("int")).alias("block"), F.lit(False).alias("asked"), F.lit(False).alias("own"), "word", "n", "length"
@@ -164,7 +165,7 @@ def near_words(words: DataFrame) -> DataFrame:
     dealt = own.unionByName(asks).repartition("block").sortWithinPartitions("block", "asked", "own", "length")
     best = F.min(F.struct((-F.col("n")).alias("less"), "form"))
     found = dealt.mapInArrow(_compare, FOUND).groupBy("word").agg(F.sum("near").alias("n_near"), best.alias("best"))
-    return grouped.select("word", "n").join(found, "word", "left").select(
+    return grouped.select("word", "n").join(found.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.col("best.form").alias("near_word"), (-F.col("best.less")).alias("near_n")
     )
 
@@ -183,10 +184,10 @@ def spelling_variants(words: DataFrame, min_ratio: int = 2) -> DataFrame:
     roots = write_table(forms.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "word-roots")
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        new = write_table(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
+        new = write_table(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         moved = new.where("moved").limit(1).count()
         drop_table(roots)
         roots = new
         if not moved:
             break
-    return forms.join(roots.select("word", "root"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.select("word", "root").hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -74,6 +74,14 @@ def test_variants_equal_brute_force(spark, monkeypatch, block_letters):
     assert {tuple(r) for r in found} == {(w, form[w], root(w), n[w], near_count[w], n.get(form[w])) for w in n} and len(found) == len(n)
 
 
+def test_no_table_of_words_is_sent_through_the_driver(spark, capsys):
+    words = spark.createDataFrame([("colour", 9), ("color", 3)], "word string, n long")
+    spelling.near_words(words).explain()
+    spelling.spelling_variants(words).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_words_are_counted_over_whole_texts(spark):
     docs = documents(spark, [(1, "Colour, colour! COLOUR color" + " naïve" * 50_000), (1, None), (2, ""), (3, "Éclair éclair éclair éclair")])
     found = {r["word"]: r["n"] for r in spelling.count_words(docs).collect()}
