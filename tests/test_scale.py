@@ -26,3 +26,11 @@ def test_a_new_latest_status_table_shuffles_whole_rows_once(spark, capsys, monke
     shuffles = [line.split("Exchange ")[1].split("#")[0] for line in plans[-1] if "Exchange " in line]
     assert len(shuffles) == 2 and len(set(shuffles)) == 1
     assert {r["VendorLeadID"]: r["LoadCount"] for r in tables.latest_status_table(spark, f"{scratch}/latest").collect()} == {"L1": 1, "L2": 1}
+
+
+def test_an_export_has_no_long_files(spark, monkeypatch, scratch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 3)
+    rows = leads_df(spark, [lead(i) for i in range(10)]).coalesce(1)
+    csv_export.write_leads_csv(rows, f"{scratch}/csv")
+    read = csv_export.read_leads_csv(spark, f"{scratch}/csv", rows.schema)
+    assert len(read.inputFiles()) == 4 and sorted(read.collect()) == sorted(rows.collect())
