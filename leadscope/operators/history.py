@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
+from leadscope.operators.hygiene import SHEET_ROW_KEY, dealt_evenly
 from leadscope.session import materialize
 
 
@@ -18,7 +19,7 @@ def lead_status_history(rows: DataFrame) -> DataFrame:
     """
     status = lf.fill_status(F.col("CallStatus"))
     exports = (
-        rows.where(F.col("VendorLeadID").isNotNull())
+        dealt_evenly(rows.select(*SHEET_ROW_KEY, "VendorLeadID", "CallStatus").where(F.col("VendorLeadID").isNotNull()))
         .groupBy("VendorLeadID", "FileModified")
         .agg(F.max_by(status, F.struct("SourceFile", "SourceRow")).alias("CallStatus"))
     )

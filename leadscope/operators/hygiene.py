@@ -21,6 +21,15 @@ from leadscope.sources.leads import LEAD_ROW_COLUMNS
 SHEET_ROW_KEY = ["SourceFile", "SourceRow", "FileModified"]
 
 
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """The rows dealt evenly over Spark's shuffle partitions by all their columns, so copies stay together.
+
+    Groupings on keys that hardly repeat, such as vendor ids, keep almost every row of a task in
+    memory. After this step that is a shuffle partition, not a whole split of compressed files.
+    """
+    return rows.repartition(*rows.columns)
+
+
 def repeated_lead_rows(rows: DataFrame) -> DataFrame:
     """Per export file with copied rows: its rows, distinct sheet rows and extra copies."""
     per_row = rows.groupBy(*SHEET_ROW_KEY).agg(F.count(F.lit(1)).alias("_copies"))

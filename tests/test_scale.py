@@ -18,6 +18,18 @@ def plan_of(df, capsys) -> list[str]:
     return capsys.readouterr().out.splitlines()
 
 
+def assert_dealt_before_grouping(plan: list[str]) -> None:
+    dealt = max(i for i, line in enumerate(plan) if "Exchange hashpartitioning(SourceFile" in line)
+    assert not any("Aggregate" in line or "Sort " in line for line in plan[dealt:])
+
+
+@pytest.mark.parametrize(
+    "job", [history.lead_status_history]
+)
+def test_rows_are_dealt_before_they_are_grouped_by_id(spark, capsys, job):
+    assert_dealt_before_grouping(plan_of(job(leads_df(spark, [lead(1)])), capsys))
+
+
 def test_a_new_latest_status_table_shuffles_whole_rows_once(spark, capsys, monkeypatch, scratch):
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: plans.append(plan_of(self._df, capsys)) or write(self, path, *a, **b))
