@@ -46,7 +46,7 @@ def weekly_quality_as_known(rows: DataFrame) -> DataFrame:
     )
     as_of = F.add_months(F.trunc(F.to_date("FileModified"), "month"), 1)
     known = (
-        rows.where(F.col("VendorLeadID").isNotNull())
+        dealt_evenly(rows.select(*SHEET_ROW_KEY, "VendorLeadID", "CallStatus", "LeadCreated").where(F.col("VendorLeadID").isNotNull()))
         .groupBy("VendorLeadID", as_of.alias("AsOf"))
         .agg(F.max_by(row, F.struct("FileModified", "SourceFile", "SourceRow")).alias("row"))
     )
