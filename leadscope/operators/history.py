@@ -140,7 +140,7 @@ def time_to_sale_by_partner(rows: DataFrame) -> DataFrame:
     """
     sold_at = F.when(lf.flag_closed(F.col("CallStatus")) == 1, F.col("FileModified"))
     leads = (
-        rows.where(F.col("VendorLeadID").isNotNull())
+        dealt_evenly(rows.select(*SHEET_ROW_KEY, "VendorLeadID", "CallStatus", "LeadCreated", "Partner").where(F.col("VendorLeadID").isNotNull()))
         .groupBy("VendorLeadID")
         .agg(
             F.max_by(F.struct("Partner", "LeadCreated"), F.struct("FileModified", "SourceFile", "SourceRow")).alias("latest"),
