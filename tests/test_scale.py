@@ -24,7 +24,7 @@ def assert_dealt_before_grouping(plan: list[str]) -> None:
 
 
 @pytest.mark.parametrize(
-    "job", [history.lead_status_history, history.weekly_quality_as_known, history.time_to_sale_by_partner]
+    "job", [history.lead_status_history, history.weekly_quality_as_known, history.time_to_sale_by_partner, hygiene.duplicate_vendor_ids]
 )
 def test_rows_are_dealt_before_they_are_grouped_by_id(spark, capsys, job):
     assert_dealt_before_grouping(plan_of(job(leads_df(spark, [lead(1)])), capsys))
