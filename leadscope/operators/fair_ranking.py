@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
-from leadscope.operators.hygiene import SHEET_ROW_KEY
+from leadscope.operators.hygiene import SHEET_ROW_KEY, dealt_evenly
 from leadscope.operators.ranking import with_position_by_range
 from leadscope.session import materialize
 
@@ -111,7 +111,7 @@ def fair_segment_ranking(leads: DataFrame) -> DataFrame:
     more than chance explains, FairRate is the dimension's pooled rate; where every segment is all
     good or all not good, and both occur, it is the raw rate. An empty table gives no rows.
     """
-    once = leads.select(*SHEET_ROW_KEY, "IsGood", *DIMENSIONS.values()).distinct()
+    once = dealt_evenly(leads.select(*SHEET_ROW_KEY, "IsGood", *DIMENSIONS.values())).distinct()
     pairs = F.array(*[F.struct(F.lit(d).alias("Dimension"), F.col(c).alias("Segment")) for d, c in DIMENSIONS.items()])
     segments = materialize(
         once.select("IsGood", F.inline(pairs))

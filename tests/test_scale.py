@@ -30,6 +30,14 @@ def test_rows_are_dealt_before_they_are_grouped_by_id(spark, capsys, job):
     assert_dealt_before_grouping(plan_of(job(leads_df(spark, [lead(1)])), capsys))
 
 
+@pytest.mark.parametrize("module, job", [(fair_ranking, "fair_segment_ranking")])
+def test_rows_are_dealt_before_copies_are_dropped(spark, capsys, monkeypatch, module, job):
+    kept, materialize = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df: kept.append(df) or materialize(df))
+    getattr(module, job)(enrich_leads(leads_df(spark, [lead(1, Partner="p")])))
+    assert_dealt_before_grouping(plan_of(kept[0], capsys))
+
+
 def test_a_new_latest_status_table_shuffles_whole_rows_once(spark, capsys, monkeypatch, scratch):
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: plans.append(plan_of(self._df, capsys)) or write(self, path, *a, **b))
