@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadscope import functions as lf
-from leadscope.operators.hygiene import SHEET_ROW_KEY
+from leadscope.operators.hygiene import SHEET_ROW_KEY, dealt_evenly
 from leadscope.session import materialize
 
 DRIVERS = ("WidgetName_Clean", "Partner", "State", "DebtBracket", "AddressScore", "PhoneScore", "IsCallCenter", "IsBranded")
@@ -34,7 +34,7 @@ def independent_driver_effects(leads: DataFrame) -> DataFrame:
     towards an OddsRatio of 1. Copies of a sheet row count once. If all leads are good, or none is,
     every OddsRatio is 1. An empty table gives no rows. The fit holds one number for each value.
     """
-    once = leads.select(*SHEET_ROW_KEY, "IsGood", *DRIVERS).distinct()
+    once = dealt_evenly(leads.select(*SHEET_ROW_KEY, "IsGood", *DRIVERS)).distinct()
     # A leading mark tells a missing value from an empty text.
     key = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")).alias(c)
     cells = materialize(once.select("IsGood", *map(key, DRIVERS)).groupBy("IsGood", *DRIVERS).agg(F.count("*").cast("double").alias("weight")))

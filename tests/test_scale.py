@@ -30,7 +30,7 @@ def test_rows_are_dealt_before_they_are_grouped_by_id(spark, capsys, job):
     assert_dealt_before_grouping(plan_of(job(leads_df(spark, [lead(1)])), capsys))
 
 
-@pytest.mark.parametrize("module, job", [(fair_ranking, "fair_segment_ranking")])
+@pytest.mark.parametrize("module, job", [(fair_ranking, "fair_segment_ranking"), (driver_effects, "independent_driver_effects")])
 def test_rows_are_dealt_before_copies_are_dropped(spark, capsys, monkeypatch, module, job):
     kept, materialize = [], module.materialize
     monkeypatch.setattr(module, "materialize", lambda df: kept.append(df) or materialize(df))
