@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadscope.operators.hygiene import dealt_evenly
+
 DEFAULT_CUT_DATE = dt.date(2025, 7, 1)
 
 # Categorical features, as enriched columns (scores and flags are treated as categories).
@@ -75,9 +77,13 @@ def build_pipeline(reg_param: float = 1e-4, max_iter: int = 50) -> Pipeline:
 
 
 def train_lead_quality_model(leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> PipelineModel:
-    """Fits the pipeline on enriched leads created before ``cut_date``."""
+    """Fits the pipeline on enriched leads created before ``cut_date``.
+
+    The fit keeps its rows and goes over them in every step. They are dealt evenly first, as a split of
+    compressed files would unfold into far more than one task should read.
+    """
     train, _ = split_by_date(model_frame(leads), cut_date)
-    return build_pipeline().fit(train)
+    return build_pipeline().fit(dealt_evenly(train))
 
 
 def score_leads(model: PipelineModel, leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> DataFrame:

@@ -38,6 +38,15 @@ def test_rows_are_dealt_before_copies_are_dropped(spark, capsys, monkeypatch, mo
     assert_dealt_before_grouping(plan_of(kept[0], capsys))
 
 
+def test_training_rows_are_dealt_evenly(spark, capsys, monkeypatch):
+    class Pipeline:
+        def fit(self, frame):
+            return frame
+
+    monkeypatch.setattr(model, "build_pipeline", Pipeline)
+    assert_dealt_before_grouping(plan_of(model.train_lead_quality_model(enrich_leads(leads_df(spark, [lead(1)]))), capsys))
+
+
 def test_a_new_latest_status_table_shuffles_whole_rows_once(spark, capsys, monkeypatch, scratch):
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: plans.append(plan_of(self._df, capsys)) or write(self, path, *a, **b))
