@@ -82,6 +82,17 @@ def test_streamed_alarms_are_corrected_by_late_rows(spark, scratch):
     assert {tuple(r) for r in pa.current_alarms(spark, results).collect()} == expected_alarms(rows)
 
 
+def test_partner_days_keep_a_bit_per_counted_row_and_repeat_nothing(spark, scratch):
+    rows = leads_df(spark, [lead(i, Partner="p", FileModified=DAY, SourceFile="f", SourceRow=i, CallStatus="Closed" if i % 3 else None) for i in range(1, 401)])
+    rows = enrich_leads(rows).select("SourceFile", "SourceRow", "FileModified", "Partner", "IsGood")
+    odd, upper = rows.where("SourceRow % 2 = 1"), rows.where("SourceRow > 200")
+    # The second batch is repeated, as after a stop; half of it was counted before, and the third brings copies only.
+    for batch_id, part in ((0, odd), (1, upper), (1, upper), (2, odd.unionByName(odd))):
+        days = pa.add_to_partner_days(part, scratch, batch_id)
+    assert [tuple(r) for r in days.collect()] == [("p", DAY.date(), 300, rows.where("IsGood = 1 and (SourceRow % 2 = 1 or SourceRow > 200)").count())]
+    assert spark.read.parquet(f"{scratch}/counted/batch=000000000000").count() == 400 // 64 + 1
+
+
 def test_figures_by_load_day_equal_full_runs(spark, scratch):
     rows = made_up_leads(14) + made_up_leads(3)
     rows = [r for r in rows if r["FileModified"].day != 9]
