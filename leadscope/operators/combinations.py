@@ -4,14 +4,18 @@ Combinations are searched level by level: first single values, then pairs, and s
 are extended that are frequent and not unusual themselves, as all others have no larger one to
 report. Each set of columns has at most 1 / ``min_share`` frequent combinations, however many leads
 there are, so these may be sent to every task.
+
+Values that pass the first level are numbered, columns with many of them first. A combination is
+extended by later numbers only, and leads that agree in these are counted as one, so the table that
+is searched shrinks with every level.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope import functions as lf
@@ -20,13 +24,21 @@ from leadscope.session import materialize
 COLUMNS = ["WidgetName_Clean", "FormPages", "Partner", "State", "DebtBracket", "AddressScore", "PhoneScore", "IsCallCenter", "IsBranded"]
 
 
-def _sets(size: int) -> Column:
-    """All sets of ``size`` columns as bits, each with the sets that have one column less."""
-    sets = []
-    for places in combinations(range(len(COLUMNS)), size):
-        bits = sum(1 << i for i in places)
-        sets.append(F.struct(F.lit(bits).alias("bits"), F.array(*[F.lit(bits - (1 << i)) for i in places]).alias("smaller")))
-    return F.array(*sets)
+def _numbered_leads(leads: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows and good leads per set of numbers of ``values``, as an ascending array; other values are left out."""
+    numbers = [f"_{c}" for c in COLUMNS]
+    leads = leads.select(*COLUMNS, "IsGood")
+    for c, number in zip(COLUMNS, numbers):
+        leads = leads.join(F.broadcast(values.where(F.col(c).isNotNull()).select(c, F.col("Number").alias(number))), c, "left").drop(c)
+    later = F.array_sort(F.array_compact(F.array(*numbers)))
+    return leads.groupBy(later.alias("Later")).agg(F.count(F.lit(1)).alias("Rows"), F.coalesce(F.sum("IsGood"), F.lit(0)).cast("bigint").alias("Good"))
+
+
+def _extended(cells: DataFrame) -> DataFrame:
+    """Every combination with each of its later numbers added, and the numbers after that one."""
+    each = cells.select("Combination", "Later", "Rows", "Good", F.posexplode("Later").alias("place", "number"))
+    longer = F.concat("Combination", F.array("number")).alias("Combination")
+    return each.select(longer, F.slice("Later", F.col("place") + 2, len(COLUMNS)).alias("Later"), "Rows", "Good")
 
 
 def unusual_quality_combinations(
@@ -41,42 +53,38 @@ def unusual_quality_combinations(
     wide = "decimal(38,0)"
     times = lambda column, factor: F.col(column).cast(wide) * F.lit(factor).cast(wide)
     sums = [F.sum("Rows").alias("Rows"), F.sum("Good").alias("Good")]
-    cells = materialize(leads.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("Rows"), F.coalesce(F.sum("IsGood"), F.lit(0)).cast("bigint").alias("Good")))
-    total = cells.agg(*sums).first()
-    n, good = total["Rows"] or 0, total["Good"] or 0
+    good_rows = F.coalesce(F.sum("IsGood"), F.lit(0)).cast("bigint").alias("Good")
+    singles = leads.groupingSets([[], *[[c] for c in COLUMNS]], *COLUMNS).agg(F.grouping_id().alias("set"), F.count(F.lit(1)).alias("Rows"), good_rows)
+    singles = materialize(singles)
+    total = singles.where(F.col("set") == (1 << len(COLUMNS)) - 1).first()
+    n, good = (total["Rows"], total["Good"]) if total else (0, 0)
     share, high_, low_ = (Fraction(str(x)) for x in (min_share, high, low))
     frequent = (F.col("Rows") >= min_rows) & (times("Rows", share.denominator) >= F.lit(n * share.numerator).cast(wide))
     above = times("Good", n * high_.denominator) >= times("Rows", good * high_.numerator)
     below = times("Good", n * low_.denominator) <= times("Rows", good * low_.numerator)
 
-    found = []
-    # Single columns have one smaller set, the empty one.
-    cells = cells.select("*", F.monotonically_increasing_id().alias("cell"), F.array(F.lit(0)).alias("usual"))
-    for size in range(1, len(COLUMNS) + 1 if good else 1):
-        possible = F.filter(_sets(size), lambda s: F.size(F.array_except(s["smaller"], F.col("usual"))) == 0)
-        held = cells.where(F.size("usual") >= size).withColumn("set", F.explode(F.transform(possible, lambda s: s["bits"])))
-        has = [F.col("set").bitwiseAND(F.lit(1 << i)) != 0 for i in range(len(COLUMNS))]
-        held = held.where(~F.greatest(*[h & F.col(c).isNull() for h, c in zip(has, COLUMNS)]))
-        held = held.select("cell", "set", "Rows", "Good", *[F.when(h, F.col(c)).alias(c) for h, c in zip(has, COLUMNS)])
-        counted = materialize(held.groupBy("set", *COLUMNS).agg(*sums).where(frequent).withColumn("unusual", above | below))
-        found.append(counted.where("unusual"))
-        usual = counted.where("not unusual")
-        if size == len(COLUMNS) or usual.isEmpty():
-            break
-        same = held["set"] == usual["set"]
-        for c in COLUMNS:
-            same = same & held[c].eqNullSafe(usual[c])
-        kept = held.join(F.broadcast(usual), same, "left_semi").groupBy("cell").agg(F.collect_list("set").alias("usual"))
-        # Values that no larger combination can have are dropped, which leaves far fewer cells.
-        columns = F.aggregate("usual", F.lit(0), lambda all_, s: all_.bitwiseOR(s))
-        in_use = [columns.bitwiseAND(F.lit(1 << i)) != 0 for i in range(len(COLUMNS))]
-        cells = cells.drop("usual").join(kept.where(F.size("usual") > size), "cell")
-        cells = cells.select(*[F.when(used, F.col(c)).alias(c) for used, c in zip(in_use, COLUMNS)], F.array_sort("usual").alias("usual"), "Rows", "Good")
-        cells = materialize(cells.groupBy(*COLUMNS, "usual").agg(*sums).withColumn("cell", F.monotonically_increasing_id()))
-    if not found:
-        found = [cells.where(F.lit(False))]
-    result = found[0].select(*COLUMNS, "Rows", "Good")
-    for level in found[1:]:
-        result = result.unionByName(level.select(*COLUMNS, "Rows", "Good"))
+    singles = singles.where(F.coalesce(*[F.col(c).cast("string") for c in COLUMNS]).isNotNull() & frequent & F.lit(good > 0)).withColumn("unusual", above | below)
+    result = singles.where("unusual").select(*COLUMNS, "Rows", "Good")
+    values = singles.where("not unusual").withColumn("of_column", F.count(F.lit(1)).over(Window.partitionBy("set")))
+    values = materialize(values.select(*COLUMNS, F.row_number().over(Window.orderBy(F.desc("of_column"), "set", *COLUMNS)).alias("Number")))
+    if not values.isEmpty():
+        found = []
+        cells = materialize(_numbered_leads(leads, values)).withColumn("Combination", F.array().cast("array<int>"))
+        cells, usual = _extended(cells), values.select(F.array("Number").alias("Combination"))
+        for size in range(2, len(COLUMNS) + 1):
+            counted = _extended(cells).groupBy("Combination").agg(*sums).where(frequent)
+            smaller = F.transform("Combination", lambda number: F.array_remove("Combination", number))
+            smaller = counted.select("Rows", "Good", F.col("Combination").alias("whole"), F.explode(smaller).alias("Combination"))
+            kept = smaller.join(usual, "Combination", "left_semi").groupBy("whole", "Rows", "Good").count().where(F.col("count") == size)
+            counted = materialize(kept.select(F.col("whole").alias("Combination"), "Rows", "Good").withColumn("unusual", above | below))
+            found.append(counted.where("unusual"))
+            usual = counted.where("not unusual").select("Combination")
+            if size == len(COLUMNS) or usual.isEmpty():
+                break
+            cells = _extended(cells).where(F.size("Later") > 0).join(F.broadcast(usual), "Combination", "left_semi")
+            cells = materialize(cells.groupBy("Combination", "Later").agg(*sums))
+        named = reduce(DataFrame.unionByName, found).withColumn("Number", F.explode("Combination")).drop("unusual")
+        named = named.join(F.broadcast(values), "Number").groupBy("Combination", "Rows", "Good").agg(*[F.max(c).alias(c) for c in COLUMNS])
+        result = result.unionByName(named.drop("Combination"))
     rate = lf.rate_percent(F.col("Good"), F.col("Rows"))
     return result.select(*COLUMNS, "Rows", rate.alias("GoodRate"), (rate / F.lit(100.0 * good / n if good else None).cast("double")).alias("Lift"))

@@ -68,3 +68,12 @@ def test_unusual_combinations_equal_an_exhaustive_search(spark):
     assert all(abs(r["Lift"] - r["GoodRate"] * n / good / 100) < 1e-9 for r in got)
     assert combinations.unusual_quality_combinations(leads.where("IsGood = 0")).collect() == []
     assert combinations.unusual_quality_combinations(leads.limit(0)).collect() == []
+
+
+def test_leads_that_differ_in_rare_values_only_are_searched_as_one(spark):
+    types = dict(zip(combinations.COLUMNS, ["string"] * 5 + ["double"] * 2 + ["int"] * 2))
+    leads = spark.range(300).selectExpr("'w' AS WidgetName_Clean", "'1' AS FormPages", "concat('p', id) AS Partner", "if(id % 3 = 0, 'x', 'y') AS State",
+                                        "'low' AS DebtBracket", "1D AS AddressScore", "2D AS PhoneScore", "0 AS IsCallCenter", "1 AS IsBranded", "int(id % 2) AS IsGood")
+    frequent = [{"State": "x", "Number": 2}, {"State": "y", "Number": 3}, {"AddressScore": 1.0, "Number": 1}]
+    values = spark.createDataFrame([tuple(v.get(c) for c in [*types, "Number"]) for v in frequent], ", ".join(f"{c} {t}" for c, t in (types | {"Number": "int"}).items()))
+    assert sorted(map(tuple, combinations._numbered_leads(leads, values).collect())) == [([1, 2], 100, 50), ([1, 3], 200, 100)]
