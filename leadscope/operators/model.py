@@ -21,8 +21,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadscope.operators.hygiene import dealt_evenly
-
 DEFAULT_CUT_DATE = dt.date(2025, 7, 1)
 
 # Categorical features, as enriched columns (scores and flags are treated as categories).
@@ -39,6 +37,8 @@ CATEGORICAL_FEATURES = (
     "PhoneScore",
 )
 HASH_FEATURES = 1 << 18
+#: Training rows that one task holds at most, give or take the chance of the deal.
+ROWS_PER_TASK = 1_000_000
 
 
 def _cut(cut_date: dt.date) -> F.Column:
@@ -79,11 +79,12 @@ def build_pipeline(reg_param: float = 1e-4, max_iter: int = 50) -> Pipeline:
 def train_lead_quality_model(leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> PipelineModel:
     """Fits the pipeline on enriched leads created before ``cut_date``.
 
-    The fit keeps its rows and goes over them in every step. They are dealt evenly first, as a split of
-    compressed files would unfold into far more than one task should read.
+    The fit keeps its rows and goes over them in every step. They are counted and dealt evenly first, so
+    that a larger table gives more tasks, not larger ones.
     """
     train, _ = split_by_date(model_frame(leads), cut_date)
-    return build_pipeline().fit(dealt_evenly(train))
+    tasks = max(leads.sparkSession.sparkContext.defaultParallelism, -(-train.count() // ROWS_PER_TASK))
+    return build_pipeline().fit(train.repartition(tasks, *train.columns))
 
 
 def score_leads(model: PipelineModel, leads: DataFrame, cut_date: dt.date = DEFAULT_CUT_DATE) -> DataFrame:
